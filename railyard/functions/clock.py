@@ -20,22 +20,27 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SECONDS_PER_DAY = 86400
 
 
-def _seconds(text: Column, pattern: str, second_group: int) -> Column:
-    hours = F.regexp_extract(text, pattern, 1).cast("int")
-    minutes = F.regexp_extract(text, pattern, 2).cast("int")
-    sec_text = F.regexp_extract(text, pattern, second_group)
-    seconds = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int"))
-    return F.when(text.rlike(pattern), hours * 3600 + minutes * 60 + seconds)
-
-
 def parse_clock_strict(text: Column) -> Column:
-    """Seconds since midnight for ``HH:mm:ss`` text, else NULL."""
-    return _seconds(text, STRICT_CLOCK, 3).cast("int")
+    """Seconds since midnight for ``HH:mm:ss`` text, else NULL.
+
+    One validating match, then fixed-position substrings."""
+    seconds = (
+        F.substring(text, 1, 2).cast("int") * 3600
+        + F.substring(text, 4, 2).cast("int") * 60
+        + F.substring(text, 7, 2).cast("int")
+    )
+    return F.when(text.rlike(STRICT_CLOCK), seconds).cast("int")
 
 
 def parse_clock_lenient(text: Column) -> Column:
     """Seconds since midnight for ``H:mm``/``HH:mm`` with optional ``:ss``, else NULL."""
-    return _seconds(text, LENIENT_CLOCK, 4).cast("int")
+    parts = F.split(text, ":")
+    seconds = (
+        parts.getItem(0).cast("int") * 3600
+        + parts.getItem(1).cast("int") * 60
+        + F.coalesce(F.get(parts, 2).cast("int"), F.lit(0))
+    )
+    return F.when(text.rlike(LENIENT_CLOCK), seconds).cast("int")
 
 
 def parse_iso_date(text: Column) -> Column:

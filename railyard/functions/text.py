@@ -18,8 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace (Java regex, Unicode classes on).
-_SURROUNDING_WS = r"(?U)^\s+|\s+$"
+# Every whitespace character: tab, LF, VT, FF, CR, the four information
+# separators, space, NEL, no-break space, and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Control and other non-printable code points (Unicode category C).
 _NON_PRINTABLE = r"\p{C}"
 # Split point after every character that is not a letter.
@@ -27,8 +32,10 @@ _AFTER_NON_LETTER = r"(?<=\P{L})"
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove surrounding whitespace of any kind (spaces, tabs, CR, LF, NBSP)."""
-    return F.regexp_replace(c, _SURROUNDING_WS, "")
+    """Remove surrounding whitespace of any kind (spaces, tabs, CR, LF, NBSP).
+
+    A character-set trim, so no regular expression runs per value."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def trim_spaces(c: Column) -> Column:

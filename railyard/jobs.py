@@ -8,12 +8,21 @@ Jobs that persist a layer write it through ``TableStore`` (under
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railyard.plans import analysis, reports
+from railyard.operators.partitioning import spread_small_input
+from railyard.plans import analysis, insights, ml, normalize, quality, reports, star, warehouse
+from railyard.plans.layers import LayerBuild
+from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
-from railyard.sources.stations import read_station_codes
-from railyard.sources.tickets import read_ticket_sales
+from railyard.sources.stations import clean_station_lookup, read_station_codes
+from railyard.sources.store import TableStore, ensure_checkpoint_dir
+from railyard.sources.tickets import bronze_tickets, read_ticket_sales
+from railyard.streaming import daily_sales as stream_sales
+from railyard.streaming import ingest
 
 
 def ticket_sales_path(data_dir: str) -> str:
@@ -29,7 +38,7 @@ def discount_rates_path(data_dir: str) -> str:
 
 
 def raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ticket_sales(spark, ticket_sales_path(data_dir))
+    return spread_small_input(read_ticket_sales(spark, ticket_sales_path(data_dir)))
 
 
 def raw_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +121,230 @@ price_by_performance = _report(reports.price_by_performance)
 tier_by_performance = _report(reports.tier_by_performance)
 delay_rate_by_type = _report(reports.delay_rate_by_type)
 disruption_heatmap = _report(reports.disruption_heatmap)
+
+
+# ------------------------------------------------------------ star schema
+
+def _star_dimension(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        """Build the dimension from enriched tickets and overwrite its table."""
+        store = TableStore(spark, data_dir)
+        return store.write(star.BUILDERS[name](enrich_tickets(spark, data_dir)), name)
+
+    job.__name__ = name
+    return job
+
+
+dim_date = _star_dimension("dim_date")
+dim_route = _star_dimension("dim_route")
+dim_journey = _star_dimension("dim_journey")
+dim_ticket = _star_dimension("dim_ticket")
+
+
+def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched tickets once, the four dimensions, then the fact table."""
+    store = TableStore(spark, data_dir)
+    enriched = store.write(enrich_tickets(spark, data_dir), "enriched_tickets")
+    dims = {name: store.write(build(enriched), name) for name, build in star.BUILDERS.items()}
+    return store.write(star.fact_tickets(enriched, dims), "fact_tickets")
+
+
+# ------------------------------------------------------------ raw checks
+
+def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.standardize_text(raw_tickets(spark, data_dir))
+
+
+def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_duplicate_rows(raw_tickets(spark, data_dir))
+
+
+def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted bronze rows, typed from the raw file (not stored)."""
+    return bronze_tickets(raw_tickets(spark, data_dir))
+
+
+def dq_prebooked_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_prebooked_notice(bronze(spark, data_dir))
+
+
+def dq_missing_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_missing_arrival(bronze(spark, data_dir))
+
+
+def dq_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_status_conflicts(bronze(spark, data_dir))
+
+
+# --------------------------------------------------------- warehouse side
+
+def layer_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = warehouse.DEFAULT_AS_OF) -> LayerBuild:
+    return LayerBuild(TableStore(spark, data_dir), raw_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of)
+
+
+def load_bronze_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).bronze()
+
+
+def load_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).lookup()
+
+
+def profile_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.profile_table(bronze(spark, data_dir))
+
+
+def silver_standard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.silver_standard_fields(bronze(spark, data_dir))
+
+
+def silver_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.silver_outcome_labels(bronze(spark, data_dir))
+
+
+def silver_route_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    lookup = clean_station_lookup(raw_stations(spark, data_dir))
+    return warehouse.silver_route_and_revenue(bronze(spark, data_dir), lookup)
+
+
+def silver_punctuality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.silver_punctuality_measures(bronze(spark, data_dir))
+
+
+def build_silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).silver()
+
+
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver computed from the raw inputs (not stored)."""
+    lookup = clean_station_lookup(raw_stations(spark, data_dir))
+    return warehouse.build_silver(bronze(spark, data_dir), lookup)
+
+
+def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return insights.sample_rows(layer_build(spark, data_dir).stored_silver(), n)
+
+
+def enforce_3nf_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).rejected()
+
+
+def nf_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).routes()
+
+
+def nf_route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).schedule()
+
+
+def nf_journey_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).statuses()
+
+
+def nf_journey_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).instances()
+
+
+def nf_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_build(spark, data_dir).transactions()
+
+
+def load_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_load(spark, layer_build(spark, data_dir))
+
+
+# ---------------------------------------------------------- silver checks
+
+def _silver_check(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(silver(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+dq_duplicate_id = _silver_check(quality.dq_duplicate_id)
+dq_untrimmed = _silver_check(quality.dq_untrimmed)
+dq_label_domains = _silver_check(quality.dq_label_domains)
+dq_refund_pattern = _silver_check(quality.dq_refund_pattern)
+dq_summary = _silver_check(quality.dq_summary)
+approx_distinct_services = _silver_check(insights.approx_distinct_services)
+
+
+def _silver_check_group(group: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return quality.check_group(silver(spark, data_dir), group)
+
+    job.__name__ = group
+    return job
+
+
+dq_purchase_checks = _silver_check_group("dq_purchase_checks")
+dq_status_checks = _silver_check_group("dq_status_checks")
+dq_missing_and_future = _silver_check_group("dq_missing_and_future")
+dq_duration_checks = _silver_check_group("dq_duration_checks")
+dq_revenue_checks = _silver_check_group("dq_revenue_checks")
+
+
+def silver_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored silver table and overwrite the audit result table."""
+    store = TableStore(spark, data_dir)
+    stored = layer_build(spark, data_dir).stored_silver()
+    return store.write(quality.silver_quality_audit(stored), "silver_quality_audit")
+
+
+# ----------------------------------------------------------- insights
+
+def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.discount_leakage(enrich_tickets(spark, data_dir), discount_rates(spark, data_dir))
+
+
+railcard_profile = _report(insights.railcard_profile)
+weekly_service = _report(insights.weekly_service)
+route_scorecard = _report(insights.route_scorecard)
+forecast_revenue = _report(insights.forecast_revenue)
+approx_price_quartiles = _report(insights.approx_price_quartiles)
+
+
+def reconcile_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.reconcile_rule_sets(silver(spark, data_dir), enrich_tickets(spark, data_dir))
+
+
+def predict_disruption(
+    spark: SparkSession, data_dir: str, label: str = "disrupted", cut: dt.date | str = ml.DEFAULT_CUT
+) -> DataFrame:
+    """Train on journeys before ``cut``, store the model, write and return the scored rows."""
+    store = TableStore(spark, data_dir)
+    model, scored = ml.train_and_score(enrich_tickets(spark, data_dir), label, cut)
+    model.write().overwrite().save(store.path(f"predict_{label}_model"))
+    return store.write(scored.select("transaction_id", "probability"), f"predict_{label}_scores")
+
+
+# ---------------------------------------------------------- streaming
+
+def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ticket files of ``data_dir`` into bronze; return the bronze table."""
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, data_dir)
+    query = ingest.start_ingest(
+        ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet"),
+        store.path("stream_bronze"),
+        store.path("stream_bronze_quarantine"),
+        store.path("_stream_bronze_checkpoint"),
+    )
+    query.awaitTermination()
+    return ingest.read_ingested(spark, store.path("stream_bronze"))
+
+
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ticket rows into running daily sales; return the totals table."""
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, data_dir)
+    query = stream_sales.start_daily_sales(
+        stream_sales.daily_sales_updates(ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet")),
+        store.path("stream_daily_sales"),
+        store.path("_stream_daily_sales_checkpoint"),
+    )
+    query.awaitTermination()
+    return stream_sales.read_daily_sales(spark, store.path("stream_daily_sales"))

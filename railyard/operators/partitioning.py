@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small or unsplittable input file is read by one or two tasks, which then
+    also run all the per-row cleaning.  When the scan has fewer partitions than
+    ``min_partitions`` (default: the default parallelism) the rows are dealt
+    round-robin to that many partitions first.  Large inputs already have many
+    partitions and pass through unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -64,19 +64,20 @@ def _typed(column: str) -> tuple[Column, Column]:
 
 def type_bronze(raw: DataFrame) -> DataFrame:
     """Typed bronze columns plus ``rejected_column``, the first column that failed
-    to parse (NULL for an accepted row).  Raw text is kept in ``raw_line`` fields
-    so rejected rows can be quarantined unchanged."""
+    to parse (NULL for an accepted row), and ``raw_line``, the raw text, so that
+    rejected rows can be quarantined unchanged.
+
+    The failure tests are evaluated unconditionally (an array of optional
+    column names), so Spark computes each parse once and shares it between the
+    typed value and its failure test."""
     typed = []
-    first_failure = None
+    failures = []
     for column in TICKET_COLUMNS:
         value, failed = _typed(column)
         typed.append(value.alias(column))
         if column in DATE_COLUMNS + TIME_COLUMNS + [PRICE_COLUMN]:
-            first_failure = (
-                F.when(failed, F.lit(column))
-                if first_failure is None
-                else first_failure.when(failed, F.lit(column))
-            )
+            failures.append(F.when(failed, F.lit(column)))
+    first_failure = F.get(F.array_compact(F.array(*failures)), 0)
     raw_struct = F.struct(*[F.col(c) for c in TICKET_COLUMNS]).alias("raw_line")
     return raw.select(*typed, first_failure.alias("rejected_column"), raw_struct)
 
