@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.text import fold, is_blank, proper_case, upper_trim
+from railyard.functions.text import fold, is_blank, proper_case, strip_whitespace, upper_trim
 from railyard.plans.warehouse import DEFAULT_AS_OF
 from railyard.sources.schemas import TICKET_COLUMNS
 
@@ -355,8 +355,8 @@ def dq_missing_arrival(bronze: DataFrame) -> DataFrame:
 
 
 def _label(c: Column) -> Column:
-    """Upper-cased label with surrounding whitespace and CR removed."""
-    return F.upper(F.regexp_replace(c, r"(?U)^[\s\r]+|[\s\r]+$", ""))
+    """Upper-cased label with surrounding whitespace (CR included) removed."""
+    return F.upper(strip_whitespace(c))
 
 
 def dq_status_conflicts(bronze: DataFrame) -> DataFrame:

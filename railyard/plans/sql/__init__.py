@@ -21,7 +21,8 @@ VIEWS = {
     "enrich_tickets": ["analysis_clean"],
     "bronze_tickets": [],
     "station_lookup": [],
-    "silver_tickets": ["bronze_tickets", "station_lookup"],
+    "silver_tickets": ["silver_kept"],
+    "silver_kept": ["bronze_tickets", "station_lookup"],
 }
 
 # Whitespace characters (code points) removed by a full strip.

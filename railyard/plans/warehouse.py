@@ -291,6 +291,11 @@ def with_station_codes(kept: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _silver_id() -> Column:
+    """The silver transaction id: the bronze id with spaces trimmed."""
+    return F.trim(_c("transaction_id")).alias("transaction_id")
+
+
 def silver_standard_fields(bronze: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     cols = standard_field_columns(as_of)
     return kept_bronze(bronze).select(*[cols[c].alias(c) for c in STANDARD_FIELDS])
@@ -298,20 +303,18 @@ def silver_standard_fields(bronze: DataFrame, as_of: dt.date | str = DEFAULT_AS_
 
 def silver_outcome_labels(bronze: DataFrame) -> DataFrame:
     cols = outcome_label_columns()
-    return kept_bronze(bronze).select(
-        F.col("transaction_id"), *[cols[c].alias(c) for c in OUTCOME_LABELS]
-    )
+    return kept_bronze(bronze).select(_silver_id(), *[cols[c].alias(c) for c in OUTCOME_LABELS])
 
 
 def silver_route_and_revenue(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
     coded = with_station_codes(kept_bronze(bronze), lookup)
     cols = route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"))
-    return coded.select(F.col("transaction_id"), *[cols[c].alias(c) for c in ROUTE_AND_REVENUE])
+    return coded.select(_silver_id(), *[cols[c].alias(c) for c in ROUTE_AND_REVENUE])
 
 
 def silver_punctuality_measures(bronze: DataFrame) -> DataFrame:
     cols = punctuality_columns()
-    return kept_bronze(bronze).select(F.col("transaction_id"), *[cols[c].alias(c) for c in PUNCTUALITY])
+    return kept_bronze(bronze).select(_silver_id(), *[cols[c].alias(c) for c in PUNCTUALITY])
 
 
 def build_silver(bronze: DataFrame, lookup: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
