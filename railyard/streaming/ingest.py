@@ -12,19 +12,24 @@ batches are done.  Together they give exactly-once results across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railyard.sources.schemas import RAW_TICKET_SCHEMA, TICKET_COLUMNS
 from railyard.sources.tickets import split_bronze
 
 
 def raw_ticket_stream(
-    spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", max_files_per_batch: int = 100
+    spark: SparkSession,
+    landing_dir: str,
+    file_glob: str = "*.parquet",
+    max_files_per_batch: int = 100,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Raw ticket rows from Parquet files as they land in ``landing_dir``."""
+    """Raw ticket rows from Parquet files as they land in ``landing_dir``
+    (and its sub-folders when ``recursive``)."""
     return (
         spark.readStream.schema(RAW_TICKET_SCHEMA)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", str(recursive).lower())
         .option("maxFilesPerTrigger", max_files_per_batch)
         .parquet(landing_dir)
         .select(*TICKET_COLUMNS)
