@@ -49,13 +49,14 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def format_clock(seconds: Column) -> Column:
-    """``HH:mm:ss`` text for seconds since midnight."""
-    return F.format_string(
+    """``HH:mm:ss`` text for seconds since midnight; NULL stays NULL."""
+    text = F.format_string(
         "%02d:%02d:%02d",
         F.floor(seconds / 3600).cast("int"),
         F.floor(F.pmod(seconds, 3600) / 60).cast("int"),
         F.pmod(seconds, 60).cast("int"),
     )
+    return F.when(seconds.isNotNull(), text)
 
 
 def clock_minute(seconds: Column) -> Column:
