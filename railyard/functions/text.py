@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whitespace characters within ASCII.
+ASCII_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 # Every whitespace character: tab, LF, VT, FF, CR, the four information
 # separators, space, NEL, no-break space, and the Unicode space separators.
 WHITESPACE = (
@@ -34,8 +36,13 @@ _AFTER_NON_LETTER = r"(?<=\P{L})"
 def strip_whitespace(c: Column) -> Column:
     """Remove surrounding whitespace of any kind (spaces, tabs, CR, LF, NBSP).
 
-    A character-set trim, so no regular expression runs per value."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    A character-set trim, so no regular expression runs per value.  ASCII
+    whitespace is trimmed first; only a value that still holds non-ASCII
+    characters takes the (slower) full Unicode trim."""
+    ascii_trimmed = F.btrim(c, F.lit(ASCII_WHITESPACE))
+    return F.when(F.octet_length(ascii_trimmed) == F.length(ascii_trimmed), ascii_trimmed).otherwise(
+        F.btrim(ascii_trimmed, F.lit(WHITESPACE))
+    )
 
 
 def trim_spaces(c: Column) -> Column:

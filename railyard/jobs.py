@@ -56,7 +56,13 @@ def analysis_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.enriched_from_raw(raw_tickets(spark, data_dir))
+    """Enriched tickets: the stored analysis layer, built once per version of the
+    input files and code, then read back column-pruned by every report."""
+    return TableStore(spark, data_dir).derived(
+        "enriched_tickets",
+        lambda: analysis.enriched_from_raw(raw_tickets(spark, data_dir)),
+        [ticket_sales_path(data_dir)],
+    )
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +148,9 @@ dim_ticket = _star_dimension("dim_ticket")
 
 
 def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched tickets once, the four dimensions, then the fact table."""
+    """Write the four dimensions from the stored enriched tickets, then the fact table."""
     store = TableStore(spark, data_dir)
-    enriched = store.write(enrich_tickets(spark, data_dir), "enriched_tickets")
+    enriched = enrich_tickets(spark, data_dir)
     dims = {name: store.write(build(enriched), name) for name, build in star.BUILDERS.items()}
     return store.write(star.fact_tickets(enriched, dims), "fact_tickets")
 
@@ -216,9 +222,16 @@ def build_silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver computed from the raw inputs (not stored)."""
-    lookup = clean_station_lookup(raw_stations(spark, data_dir))
-    return warehouse.build_silver(bronze(spark, data_dir), lookup)
+    """Silver as the checks read it: derived from the raw inputs once per version
+    of the input files and code, and read back from storage."""
+
+    def build() -> DataFrame:
+        lookup = clean_station_lookup(raw_stations(spark, data_dir))
+        return warehouse.build_silver(bronze(spark, data_dir), lookup)
+
+    return TableStore(spark, data_dir).derived(
+        "silver_tickets", build, [ticket_sales_path(data_dir), station_codes_path(data_dir)]
+    )
 
 
 def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

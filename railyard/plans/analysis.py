@@ -48,8 +48,12 @@ CANCELLED = "Cancelled"
 CLEAN_COLUMNS = TICKET_COLUMNS + ["route_name"]
 
 
+_LONGEST_TOKEN = max(len(t.encode("utf-8")) for t in MISSING_TOKENS)
+
+
 def _null_tokens(c: Column) -> Column:
-    return F.when(~c.isin(MISSING_TOKENS), c)
+    """NULL for a missing-value token; longer values skip the comparison."""
+    return F.when((F.octet_length(c) > _LONGEST_TOKEN) | ~c.isin(MISSING_TOKENS), c)
 
 
 def analysis_clean(raw: DataFrame) -> DataFrame:

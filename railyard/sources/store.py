@@ -15,10 +15,45 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_CODE_DIGEST: list[str] = []
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of every file under ``paths``: name, length and modification time."""
+    entries = []
+    for path in paths:
+        hadoop_path, fs = _hadoop_fs(spark, path)
+        files = fs.listFiles(hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def code_fingerprint() -> str:
+    """Digest of this library's source, so derived tables are rebuilt after a code change."""
+    if not _CODE_DIGEST:
+        root = Path(__file__).resolve().parent.parent
+        digest = hashlib.sha1()
+        for file in sorted(root.rglob("*")):
+            if file.suffix in (".py", ".sql") and file.is_file():
+                digest.update(str(file.relative_to(root)).encode("utf-8"))
+                digest.update(file.read_bytes())
+        _CODE_DIGEST.append(digest.hexdigest())
+    return _CODE_DIGEST[0]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,7 +100,24 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_path, fs = _hadoop_fs(self.spark, self.path(name) + "/_SUCCESS")
         return bool(fs.exists(hadoop_path))
+
+    def derived(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:
+        """A table derived from ``inputs``, built once per version of the inputs and code.
+
+        The version is a digest of the input files and this library's source.
+        A build writes to a folder of its own and is then renamed into place, so
+        concurrent builders never expose a half-written table; a builder that
+        loses the race removes only its own folder."""
+        version = hashlib.sha1((input_fingerprint(self.spark, inputs) + code_fingerprint()).encode()).hexdigest()[:16]
+        final = self.path(f"{name}/version={version}")
+        final_path, fs = _hadoop_fs(self.spark, final)
+        if not fs.exists(final_path.suffix("/_SUCCESS")):
+            own = f"{self.path(name)}/_building-{uuid.uuid4().hex}"
+            build().write.mode("errorifexists").parquet(own)
+            own_path, _ = _hadoop_fs(self.spark, own)
+            fs.mkdirs(final_path.getParent())
+            if not fs.rename(own_path, final_path):
+                fs.delete(own_path, True)
+        return self.spark.read.parquet(final)
