@@ -20,7 +20,7 @@ from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
 from railyard.sources.stations import clean_station_lookup, read_station_codes
 from railyard.sources.store import TableStore, ensure_checkpoint_dir
-from railyard.sources.tickets import bronze_tickets, read_ticket_sales
+from railyard.sources.tickets import accepted_rows, read_ticket_sales, typed_for_storage
 from railyard.streaming import daily_sales as stream_sales
 from railyard.streaming import ingest
 
@@ -58,11 +58,12 @@ def analysis_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched tickets: the stored analysis layer, built once per version of the
     input files and code, then read back column-pruned by every report."""
-    return TableStore(spark, data_dir).derived(
-        "enriched_tickets",
-        lambda: analysis.enriched_from_raw(raw_tickets(spark, data_dir)),
+    stored = TableStore(spark, data_dir).derived(
+        "enriched_candidates",
+        lambda: analysis.enriched_candidates(raw_tickets(spark, data_dir)),
         [ticket_sales_path(data_dir)],
     )
+    return analysis.keep_valid(stored)
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +166,17 @@ def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_duplicate_rows(raw_tickets(spark, data_dir))
 
 
+def typed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket rows typed once per version of the input file and code, with the
+    first failing column of each rejected line."""
+    return TableStore(spark, data_dir).derived(
+        "typed_tickets", lambda: typed_for_storage(raw_tickets(spark, data_dir)), [ticket_sales_path(data_dir)]
+    )
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted bronze rows, typed from the raw file (not stored)."""
-    return bronze_tickets(raw_tickets(spark, data_dir))
+    """Accepted bronze rows, read from the stored typed tickets."""
+    return accepted_rows(typed_tickets(spark, data_dir))
 
 
 def dq_prebooked_notice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +194,7 @@ def dq_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- warehouse side
 
 def layer_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = warehouse.DEFAULT_AS_OF) -> LayerBuild:
-    return LayerBuild(TableStore(spark, data_dir), raw_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of)
+    return LayerBuild(TableStore(spark, data_dir), typed_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of)
 
 
 def load_bronze_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,25 @@ def _null_tokens(c: Column) -> Column:
     return F.when((F.octet_length(c) > _LONGEST_TOKEN) | ~c.isin(MISSING_TOKENS), c)
 
 
+KEEP = "_keep"
+
+
 def analysis_clean(raw: DataFrame) -> DataFrame:
     """Cleaned ticket rows under the analysis rules (19 columns)."""
+    return keep_valid(clean_candidates(raw)).select(*CLEAN_COLUMNS)
+
+
+def keep_valid(candidates: DataFrame) -> DataFrame:
+    """The rows that pass step 5, without the validity flag."""
+    return candidates.filter(F.col(KEEP)).drop(KEEP)
+
+
+def clean_candidates(raw: DataFrame) -> DataFrame:
+    """Every raw row after steps 1-7, with ``_keep`` marking the rows step 5 keeps.
+
+    Storing candidates with the flag, rather than filtering while building,
+    keeps the whole cleaning in one parallel projection; readers filter on the
+    stored flag."""
     # 1 and 2: missing tokens, then whitespace.
     step = raw.select(*[strip_whitespace(_null_tokens(F.col(c))).alias(c) for c in TICKET_COLUMNS])
 
@@ -88,8 +105,10 @@ def analysis_clean(raw: DataFrame) -> DataFrame:
         }
     )
 
-    # 5: drop invalid rows; NULL fails.
-    step = step.filter((F.col("price") >= 0) & (F.col("date_of_journey") >= F.col("date_of_purchase")))
+    # 5: mark invalid rows; NULL fails.
+    step = step.withColumn(
+        KEEP, F.coalesce((F.col("price") >= 0) & (F.col("date_of_journey") >= F.col("date_of_purchase")), F.lit(False))
+    )
 
     # 6: on-time repair, then on-time rows carry no reason and no refund.
     repaired = F.when(
@@ -114,7 +133,7 @@ def analysis_clean(raw: DataFrame) -> DataFrame:
     )
     return step.withColumn(
         "route_name", F.concat(F.col("departure_station"), F.lit(" to "), F.col("arrival_destination"))
-    ).select(*CLEAN_COLUMNS)
+    ).select(*CLEAN_COLUMNS, KEEP)
 
 
 # ---------------------------------------------------------------- features
@@ -185,7 +204,7 @@ def compensation_factor(minutes: Column) -> Column:
 
 
 def enrich_tickets(clean: DataFrame) -> DataFrame:
-    """Cleaned rows plus the analysis features (36 columns)."""
+    """Cleaned rows plus the analysis features (36 columns; a ``_keep`` flag is carried along)."""
     status = F.col("journey_status")
     minutes = F.col("delay_minutes")
     step = clean.withColumns(
@@ -226,7 +245,12 @@ def enrich_tickets(clean: DataFrame) -> DataFrame:
     net = (F.col("price") * (F.lit(1).cast("decimal(1,0)") - F.col("compensation_factor"))).cast("decimal(14,4)")
     step = step.withColumn("net_revenue", net)
     step = step.withColumn("loss_amount", (F.col("price") - F.col("net_revenue")).cast("decimal(14,4)"))
-    return step.select(*ENRICHED_COLUMNS)
+    return step.select(*ENRICHED_COLUMNS, *([KEEP] if KEEP in clean.columns else []))
+
+
+def enriched_candidates(raw: DataFrame) -> DataFrame:
+    """Enriched features for every raw row, with the ``_keep`` flag."""
+    return enrich_tickets(clean_candidates(raw))
 
 
 def enriched_from_raw(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from railyard.plans import normalize, warehouse
 from railyard.sources.stations import clean_station_lookup
 from railyard.sources.store import TableStore
-from railyard.sources.tickets import split_bronze
+from railyard.sources.tickets import accepted_rows, rejected_rows
 
 AUDIT_SCHEMA = StructType(
     [
@@ -51,12 +51,14 @@ class LayerBuild:
     def __init__(
         self,
         store: TableStore,
-        raw_tickets: DataFrame,
+        typed_tickets: DataFrame,
         raw_stations: DataFrame,
         as_of: dt.date | str = warehouse.DEFAULT_AS_OF,
     ):
+        """``typed_tickets`` are ticket rows typed with their first failing column
+        (see ``sources.tickets.typed_for_storage``), ideally read from storage."""
         self.store = store
-        self.raw_tickets = raw_tickets
+        self.typed_tickets = typed_tickets
         self.raw_stations = raw_stations
         self.as_of = as_of
         self._built: dict[str, DataFrame] = {}
@@ -68,9 +70,8 @@ class LayerBuild:
 
     def bronze(self) -> DataFrame:
         def build():
-            accepted, rejected = split_bronze(self.raw_tickets)
-            self.store.write(rejected, "bronze_quarantine")
-            return self.store.write(accepted, "load_bronze_tickets")
+            self.store.write(rejected_rows(self.typed_tickets), "bronze_quarantine")
+            return self.store.write(accepted_rows(self.typed_tickets), "load_bronze_tickets")
 
         return self._once("load_bronze_tickets", build)
 

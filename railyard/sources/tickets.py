@@ -78,16 +78,28 @@ def type_bronze(raw: DataFrame) -> DataFrame:
         if column in DATE_COLUMNS + TIME_COLUMNS + [PRICE_COLUMN]:
             failures.append(F.when(failed, F.lit(column)))
     first_failure = F.get(F.array_compact(F.array(*failures)), 0)
-    raw_struct = F.struct(*[F.col(c) for c in TICKET_COLUMNS]).alias("raw_line")
-    return raw.select(*typed, first_failure.alias("rejected_column"), raw_struct)
+    raw_struct = F.struct(*[F.col(c) for c in TICKET_COLUMNS])
+    return raw.select(*typed, first_failure.alias("rejected_column"), raw_struct.alias("raw_line"))
+
+
+def typed_for_storage(raw: DataFrame) -> DataFrame:
+    """Typed rows as stored once: the raw text is kept only for rejected rows."""
+    typed = type_bronze(raw)
+    return typed.withColumn("raw_line", F.when(F.col("rejected_column").isNotNull(), F.col("raw_line")))
+
+
+def accepted_rows(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("rejected_column").isNull()).select(*TICKET_COLUMNS)
+
+
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("rejected_column").isNotNull()).select("raw_line.*", "rejected_column")
 
 
 def split_bronze(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted bronze rows, quarantined raw rows with their first failing column)."""
     typed = type_bronze(raw)
-    accepted = typed.filter(F.col("rejected_column").isNull()).select(*TICKET_COLUMNS)
-    rejected = typed.filter(F.col("rejected_column").isNotNull()).select("raw_line.*", "rejected_column")
-    return accepted, rejected
+    return accepted_rows(typed), rejected_rows(typed)
 
 
 def bronze_tickets(raw: DataFrame) -> DataFrame:
