@@ -291,6 +291,7 @@ dq_untrimmed = _silver_check(quality.dq_untrimmed)
 dq_label_domains = _silver_check(quality.dq_label_domains)
 dq_refund_pattern = _silver_check(quality.dq_refund_pattern)
 dq_summary = _silver_check(quality.dq_summary)
+dq_service_conflicts = _silver_check(quality.dq_service_conflicts)
 approx_distinct_services = _silver_check(insights.approx_distinct_services)
 
 

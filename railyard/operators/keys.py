@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Enough buckets that the numbering spreads over a large cluster; the offsets
+# table has at most this many rows (a few hundred kilobytes).
+DEFAULT_BUCKETS = 1 << 16
 
 
 def dense_keys(df: DataFrame, key_columns: Sequence[str], key_name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

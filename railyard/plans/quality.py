@@ -391,3 +391,37 @@ def standardize_text(raw: DataFrame) -> DataFrame:
     return raw.select(
         *[proper_case(_c(c)).alias(c) if c in STANDARDIZED_COLUMNS else _c(c) for c in TICKET_COLUMNS]
     )
+
+
+def dq_service_conflicts(silver: DataFrame) -> DataFrame:
+    """Services whose tickets disagree on status, actual arrival or delay reason.
+
+    A service is one train: (origin, destination, journey date, departure time),
+    stations folded.  Tickets of one train should share its outcome, so more
+    than one distinct non-NULL status (folded), actual arrival time or reason
+    (folded) flags the service.  Distinct counts are aggregated per service with
+    partial aggregation, so a very busy service costs no skew."""
+    service = [
+        fold(_c("departure_station")).alias("_o"),
+        fold(_c("arrival_destination")).alias("_d"),
+        _c("date_of_journey"),
+        _c("departure_time"),
+    ]
+    grouped = silver.groupBy(*service).agg(
+        F.min("departure_station").alias("departure_station"),
+        F.min("arrival_destination").alias("arrival_destination"),
+        F.count(F.lit(1)).cast("bigint").alias("tickets"),
+        F.count_distinct(fold(_c("journey_status"))).cast("bigint").alias("statuses"),
+        F.count_distinct(_c("actual_arrival_time")).cast("bigint").alias("arrival_times"),
+        F.count_distinct(fold(_c("reason_for_delay"))).cast("bigint").alias("reasons"),
+    )
+    return grouped.filter((F.col("statuses") > 1) | (F.col("arrival_times") > 1) | (F.col("reasons") > 1)).select(
+        "departure_station",
+        "arrival_destination",
+        "date_of_journey",
+        "departure_time",
+        "tickets",
+        "statuses",
+        "arrival_times",
+        "reasons",
+    )
