@@ -11,10 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railyard.operators.partitioning import spread_small_input
-from railyard.plans import analysis, insights, ml, normalize, quality, reports, star, warehouse
+from railyard.plans import analysis, insights, ml, quality, reports, star, warehouse
 from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates

@@ -20,6 +20,7 @@ from railyard.sources.schemas import (
     PRICE_COLUMN,
     RAW_TICKET_SCHEMA,
     TICKET_COLUMNS,
+    TICKET_HEADERS,
     TIME_COLUMNS,
 )
 
@@ -47,6 +48,20 @@ def read_ticket_sales(spark: SparkSession, path: str, file_format: str | None =
     return df.select(*[F.col(c).cast("string").alias(c) for c in TICKET_COLUMNS])
 
 
+def read_sales_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Raw ticket rows from a sales CSV whose first line names the columns.
+
+    Columns bind by their header names (``Transaction ID`` ... ``Refund
+    Request``), which are renamed to snake case; every value stays text.  Any
+    header line repeated inside the data stays an ordinary row for the
+    cleaning rules to drop."""
+    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    missing = [h for h in TICKET_HEADERS if h not in df.columns]
+    if missing:
+        raise ValueError(f"sales file lacks columns {missing}")
+    return df.select(*[F.col(f"`{h}`").cast("string").alias(c) for h, c in zip(TICKET_HEADERS, TICKET_COLUMNS)])
+
+
 def _typed(column: str) -> tuple[Column, Column]:
     """(typed value, failed flag) for one raw column."""
     raw = null_if_empty(F.col(column))
