@@ -326,6 +326,7 @@ railcard_profile = _report(insights.railcard_profile)
 weekly_service = _report(insights.weekly_service)
 route_scorecard = _report(insights.route_scorecard)
 forecast_revenue = _report(insights.forecast_revenue)
+monthly_route_punctuality = _report(insights.monthly_route_punctuality)
 approx_price_quartiles = _report(insights.approx_price_quartiles)
 
 

@@ -277,3 +277,20 @@ def sample_rows(df: DataFrame, n: int = 20) -> DataFrame:
     cols = [F.col(f"`{c}`") for c in df.columns]
     order = [F.xxhash64(*cols).asc()] + [c.asc_nulls_first() for c in cols]
     return df.orderBy(*order).limit(n)
+
+
+def monthly_route_punctuality(enriched: DataFrame) -> DataFrame:
+    """On-time, delayed and cancelled rates and mean delay per route and journey
+    month, to show seasonal patterns per route."""
+    month = F.trunc(F.col("date_of_journey"), "month")
+    return (
+        enriched.filter(F.col("route_name").isNotNull() & F.col("date_of_journey").isNotNull())
+        .groupBy("route_name", month.alias("journey_month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("tickets"),
+            mean_pct(F.col("is_on_time_flag")).alias("on_time_pct"),
+            mean_pct(F.col("is_delayed_flag")).alias("delayed_pct"),
+            mean_pct(F.col("is_cancelled_flag")).alias("cancelled_pct"),
+            F.avg(F.col("delay_minutes")).alias("mean_delay"),
+        )
+    )
