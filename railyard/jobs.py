@@ -243,7 +243,8 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return insights.sample_rows(layer_build(spark, data_dir).stored_silver(), n)
+    """A repeatable sample of the stored silver table (the current version)."""
+    return insights.sample_rows(silver(spark, data_dir), n)
 
 
 def enforce_3nf_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,8 +313,7 @@ dq_revenue_checks = _silver_check_group("dq_revenue_checks")
 def silver_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored silver table and overwrite the audit result table."""
     store = TableStore(spark, data_dir)
-    stored = layer_build(spark, data_dir).stored_silver()
-    return store.write(quality.silver_quality_audit(stored), "silver_quality_audit")
+    return store.write(quality.silver_quality_audit(silver(spark, data_dir)), "silver_quality_audit")
 
 
 # ----------------------------------------------------------- insights

@@ -92,12 +92,6 @@ class LayerBuild:
             ),
         )
 
-    def stored_silver(self) -> DataFrame:
-        """The stored silver table, built first if this input has none yet."""
-        if "build_silver_tickets" not in self._built and self.store.exists("build_silver_tickets"):
-            self._built["build_silver_tickets"] = self.store.read("build_silver_tickets")
-        return self.silver()
-
     def valid(self) -> DataFrame:
         def build():
             valid, rejected = normalize.split_constraints(self.silver(), self.lookup())

@@ -115,9 +115,13 @@ def _is_cancelled() -> Column:
     return upper_trim(_c("journey_status")) == F.lit("CANCELLED")
 
 
-def _arrival_minutes() -> Column:
-    """m(arrival, actual): minutes late by boundary count; NULL if either is NULL."""
-    return minute_boundaries(_c("arrival_time"), _c("actual_arrival_time"))
+def _arrival_minutes(wrap_midnight: bool = False) -> Column:
+    """m(arrival, actual): minutes late by boundary count; NULL if either is NULL.
+
+    With ``wrap_midnight`` a difference is read as the nearest clock distance
+    (-720..719), so 23:50 -> 00:10 is 20 minutes late rather than 1420 early."""
+    late = minute_boundaries(_c("arrival_time"), _c("actual_arrival_time"))
+    return (F.pmod(late + 720, F.lit(1440)) - 720).cast("int") if wrap_midnight else late
 
 
 # -------------------------------------------------------- standard fields
@@ -210,7 +214,9 @@ def warehouse_factor(minutes_late: Column) -> Column:
     )
 
 
-def route_revenue_columns(origin_code: Column, destination_code: Column) -> dict[str, Column]:
+def route_revenue_columns(
+    origin_code: Column, destination_code: Column, wrap_midnight: bool = False
+) -> dict[str, Column]:
     cls = fold(_c("ticket_class"))
     typ = fold(_c("ticket_type"))
     segment = (
@@ -228,7 +234,7 @@ def route_revenue_columns(origin_code: Column, destination_code: Column) -> dict
         | _c("arrival_time").isNull()
         | _c("actual_arrival_time").isNull()
     )
-    kept_share = F.lit(1).cast("decimal(1,0)") - warehouse_factor(_arrival_minutes())
+    kept_share = F.lit(1).cast("decimal(1,0)") - warehouse_factor(_arrival_minutes(wrap_midnight))
     price_after = F.when(zero, F.lit(0)).otherwise(F.round(_c("price") * kept_share, 2)).cast(MONEY)
     return {
         "route_name": F.concat(F.lit("From "), origin_code, F.lit(" To "), destination_code),
@@ -241,25 +247,35 @@ def route_revenue_columns(origin_code: Column, destination_code: Column) -> dict
 
 # ---------------------------------------------------- punctuality measures
 
-def punctuality_columns() -> dict[str, Column]:
+def punctuality_columns(wrap_midnight: bool = False) -> dict[str, Column]:
+    """The punctuality measures.
+
+    The standard rules keep three overnight quirks: a delay across midnight is
+    a large negative delay, an overnight actual duration is taken from the
+    scheduled arrival, and scores divide by the raw (possibly negative)
+    minute difference of the timetable.  ``wrap_midnight`` reads delays as the
+    nearest clock distance, takes overnight actual durations from the actual
+    arrival, and divides by the scheduled route duration instead."""
     dep, arr, act = _c("departure_time"), _c("arrival_time"), _c("actual_arrival_time")
     scheduled = minute_boundaries(dep, arr)
-    late = minute_boundaries(arr, act)
+    late = _arrival_minutes(wrap_midnight)
     status = _c("journey_status")
     route_minutes = F.when(arr > dep, scheduled).otherwise(scheduled + 1440)
+    overnight_actual = minute_boundaries(dep, act) + 1440 if wrap_midnight else scheduled + 1440
     actual_minutes = F.when(
         status.isNotNull() & ~_is_cancelled(),
-        F.when(act > dep, minute_boundaries(dep, act)).when(act < dep, scheduled + 1440),
+        F.when(act > dep, minute_boundaries(dep, act)).when(act < dep, overnight_actual),
     )
-    ratio = F.try_divide(late.cast("decimal(10,0)"), scheduled.cast("decimal(10,0)"))
+    divisor = route_minutes if wrap_midnight else scheduled
+    ratio = F.try_divide(late.cast("decimal(10,0)"), divisor.cast("decimal(10,0)"))
     delay_status = F.when(ratio == 0, F.lit("On Schedule")).when(ratio <= 0.5, F.lit("Almost On Time")).otherwise(
         F.lit("Critical")
     )
     weight = F.when(
         clock_between(dep, "06:00:00", "08:00:00") | clock_between(dep, "16:00:00", "19:00:00"), F.lit("1.5")
     ).otherwise(F.lit("1.0")).cast("decimal(2,1)")
-    late_only = F.when(act > arr, late).otherwise(F.lit(0))
-    penalty = F.try_divide((late_only * 100).cast("decimal(12,0)") * weight, scheduled.cast("decimal(10,0)"))
+    late_only = F.when((late > 0) if wrap_midnight else (act > arr), late).otherwise(F.lit(0))
+    penalty = F.try_divide((late_only * 100).cast("decimal(12,0)") * weight, divisor.cast("decimal(10,0)"))
     score = F.lit(100).cast("decimal(3,0)") - penalty
     score = F.when(score < 0, F.lit(0)).otherwise(score)
     return {
@@ -306,24 +322,29 @@ def silver_outcome_labels(bronze: DataFrame) -> DataFrame:
     return kept_bronze(bronze).select(_silver_id(), *[cols[c].alias(c) for c in OUTCOME_LABELS])
 
 
-def silver_route_and_revenue(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
+def silver_route_and_revenue(bronze: DataFrame, lookup: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     coded = with_station_codes(kept_bronze(bronze), lookup)
-    cols = route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"))
+    cols = route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"), wrap_midnight)
     return coded.select(_silver_id(), *[cols[c].alias(c) for c in ROUTE_AND_REVENUE])
 
 
-def silver_punctuality_measures(bronze: DataFrame) -> DataFrame:
-    cols = punctuality_columns()
+def silver_punctuality_measures(bronze: DataFrame, wrap_midnight: bool = False) -> DataFrame:
+    cols = punctuality_columns(wrap_midnight)
     return kept_bronze(bronze).select(_silver_id(), *[cols[c].alias(c) for c in PUNCTUALITY])
 
 
-def build_silver(bronze: DataFrame, lookup: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The silver table: one projection over kept bronze rows and their station codes."""
+def build_silver(
+    bronze: DataFrame, lookup: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, wrap_midnight: bool = False
+) -> DataFrame:
+    """The silver table: one projection over kept bronze rows and their station codes.
+
+    ``wrap_midnight`` switches the punctuality measures and the revenue after
+    refund to clock-distance delays (see ``punctuality_columns``)."""
     coded = with_station_codes(kept_bronze(bronze), lookup)
     cols = {
         **standard_field_columns(as_of),
         **outcome_label_columns(),
-        **route_revenue_columns(F.col("_origin_code"), F.col("_dest_code")),
-        **punctuality_columns(),
+        **route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"), wrap_midnight),
+        **punctuality_columns(wrap_midnight),
     }
     return coded.select(*[cols[c].alias(c) for c in SILVER_COLUMNS])

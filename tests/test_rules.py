@@ -141,6 +141,32 @@ def test_analysis_boundaries(spark):
         assert r.journey_performance == performance, case
 
 
+# case: (actual min, delay, delay status, factor, score, net) with wrap_midnight
+WRAPPED = {
+    "E01": (60, 0, "On Schedule", "0", "100", "100"),
+    "E11": (80, 20, "Almost On Time", "0.25", "66.667", "75"),
+    "E12": (80, 20, "Almost On Time", "0.25", "66.667", "75"),
+    "E13": (80, 20, "Almost On Time", "0.25", "50", "75"),
+    "E15": (None, 0, "On Schedule", "0", "100", "100"),
+}
+
+
+def test_wrap_midnight_option(spark):
+    cases = {case: CASES[case] for case in WRAPPED}
+    silver = {
+        r.transaction_id: r
+        for r in warehouse.build_silver(bronze_tickets(_raw(spark, cases)), _lookup(spark), wrap_midnight=True).collect()
+    }
+    for case, (actual, delay, dstatus, factor, score, net) in WRAPPED.items():
+        r = silver[case]
+        assert r.actual_duration_minutes == actual, case
+        assert r.delay_duration_minutes == delay, case
+        assert r.delay_status == dstatus, case
+        assert r.compensation_factor == _dec(factor), case
+        assert r.performance_score == _dec(score), case
+        assert r.price_after_refund == _dec(net), case
+
+
 def test_minute_boundaries_and_seconds(spark):
     # 11:00:59 -> 11:01:00 crosses one minute boundary but is 1/60 of an analysis minute.
     cases = {"S1": ("10:00:00", "11:00:59", "11:01:00", "Delayed")}
