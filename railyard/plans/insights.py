@@ -122,7 +122,6 @@ def forecast_revenue(enriched: DataFrame, days: int = 28) -> DataFrame:
     daily = daily.withColumn("_first", first).withColumn("t", F.datediff("date_of_journey", "_first").cast("double"))
     fit = daily.groupBy("route_name").agg(
         F.first("_first").alias("_first"),
-        F.max("date_of_journey").alias("_route_last"),
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
@@ -134,7 +133,9 @@ def forecast_revenue(enriched: DataFrame, days: int = 28) -> DataFrame:
         F.lit(0.0)
     )
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    fit = fit.withColumn("_last", F.max("_route_last").over(Window.partitionBy()))
+    # The latest journey date overall is one value.
+    last = daily.agg(F.max("date_of_journey")).first()[0]
+    fit = fit.withColumn("_last", F.lit(last).cast("date"))
     fit = broadcast_if_small(fit.select("route_name", "_first", "_last", "a", "b"))
     residuals = (
         daily.join(fit.select("route_name", "a", "b"), "route_name")

@@ -143,30 +143,44 @@ def reasons_by_time_of_day(enriched: DataFrame) -> DataFrame:
         _disrupted() & F.col("time_of_day").isNotNull() & F.col("reason_for_delay").isNotNull()
     )
     counts = rows.groupBy("time_of_day", "reason_for_delay").agg(_count().alias("n"))
-    grid = _grid(counts, "time_of_day", "reason_for_delay")
+    # Times of day come from a fixed domain of four; keep those seen with disruptions.
+    grid = _grid(counts, "time_of_day", "reason_for_delay", row_labels=TIMES_OF_DAY).join(
+        F.broadcast(_seen(counts, "time_of_day")), "time_of_day", "left_semi"
+    )
+    # At most four times of day, so their totals are a bounded broadcast.
+    totals = counts.groupBy("time_of_day").agg(F.sum("n").alias("_total"))
     full = grid.join(counts, ["time_of_day", "reason_for_delay"], "left").fillna(0, subset=["n"])
+    full = full.join(F.broadcast(totals), "time_of_day")
     return full.select(
-        "time_of_day",
-        "reason_for_delay",
-        F.coalesce(pct(F.col("n"), F.sum("n").over(Window.partitionBy("time_of_day"))), F.lit(0.0)).alias("pct"),
+        "time_of_day", "reason_for_delay", F.coalesce(pct(F.col("n"), F.col("_total")), F.lit(0.0)).alias("pct")
     )
 
 
 def _grid(counts: DataFrame, row: str, col: str, row_labels=None, col_labels=None) -> DataFrame:
     """All (row, col) label pairs of a crosstab.
 
-    Fixed label lists are literal arrays; data-driven ones are collected from
-    the aggregated ``counts`` (one row per seen pair), so the grid is as large as
-    the report itself.  The pairs come from exploding two arrays of one row.
-    """
+    Fixed label lists are literal arrays.  A data-driven side is the distinct
+    values of the aggregated ``counts`` (one row per seen pair), and each of its
+    values is paired with the other side's fixed labels by exploding an array,
+    so no label set is ever gathered into one row.  When both sides are data
+    driven, ``row_labels`` must name the fixed domain of the row side; the
+    pairs are then limited to the row labels actually seen."""
+    spark = counts.sparkSession
+    if row_labels is not None and col_labels is not None:
+        one = spark.range(1)
+        return one.select(F.explode(F.array(*[F.lit(v) for v in row_labels])).alias(row)).select(
+            row, F.explode(F.array(*[F.lit(v) for v in col_labels])).alias(col)
+        )
+    if col_labels is not None:
+        return counts.select(row).distinct().select(row, F.explode(F.array(*[F.lit(v) for v in col_labels])).alias(col))
+    if row_labels is not None:
+        return counts.select(col).distinct().select(F.explode(F.array(*[F.lit(v) for v in row_labels])).alias(row), col)
+    raise ValueError("one side of a crosstab needs a fixed label domain")
 
-    def labels(name, fixed):
-        if fixed is not None:
-            return F.array(*[F.lit(v) for v in fixed])
-        return F.array_sort(F.collect_set(F.col(name)))
 
-    arrays = counts.agg(labels(row, row_labels).alias("_rows"), labels(col, col_labels).alias("_cols"))
-    return arrays.select(F.explode("_rows").alias(row), "_cols").select(row, F.explode("_cols").alias(col))
+def _seen(counts: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a label column with a fixed small domain."""
+    return counts.select(column).distinct()
 
 
 def route_volume_revenue(enriched: DataFrame, top: int = 10) -> DataFrame:
@@ -277,13 +291,13 @@ def compensation_due_by_reason(enriched: DataFrame, top: int = 5) -> DataFrame:
     rows = enriched.filter(F.col("refund_request") == F.lit("Yes")).withColumn(
         "due", F.col("price") * F.col("compensation_factor")
     )
-    per_reason = rows.groupBy("reason_for_delay").agg(F.sum("due").cast(NET).alias("amount_due"))
-    ranked = per_reason.withColumn("total_due", F.sum("amount_due").over(Window.partitionBy()).cast(NET))
-    return top_k(
-        ranked.filter(F.col("reason_for_delay").isNotNull()),
-        top,
-        [F.col("amount_due").desc(), F.col("reason_for_delay").asc()],
+    per_reason = rows.filter(F.col("reason_for_delay").isNotNull()).groupBy("reason_for_delay").agg(
+        F.sum("due").cast(NET).alias("amount_due")
     )
+    # The total over all refund rows (NULL reasons included) is one number.
+    total = rows.agg(F.sum("due").cast(NET)).first()[0]
+    ranked = top_k(per_reason, top, [F.col("amount_due").desc(), F.col("reason_for_delay").asc()])
+    return ranked.withColumn("total_due", F.lit(total).cast(NET))
 
 
 def _refund_rate(rows: DataFrame, key: str) -> DataFrame:
