@@ -50,19 +50,25 @@ def discount_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ analysis side
 
-def analysis_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.analysis_clean(raw_tickets(spark, data_dir))
-
-
-def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched tickets: the stored analysis layer, built once per version of the
-    input files and code, then read back column-pruned by every report."""
-    stored = TableStore(spark, data_dir).derived(
+def _enriched_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row cleaned and enriched, with its validity flag; stored once per
+    version of the input file and code."""
+    return TableStore(spark, data_dir).derived(
         "enriched_candidates",
         lambda: analysis.enriched_candidates(raw_tickets(spark, data_dir)),
         [ticket_sales_path(data_dir)],
     )
-    return analysis.keep_valid(stored)
+
+
+def analysis_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tickets: the cleaned columns of the stored analysis layer."""
+    return analysis.keep_valid(_enriched_layer(spark, data_dir)).select(*analysis.CLEAN_COLUMNS)
+
+
+def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched tickets: the stored analysis layer, read back column-pruned by
+    every report."""
+    return analysis.keep_valid(_enriched_layer(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
