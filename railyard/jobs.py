@@ -18,7 +18,7 @@ from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
 from railyard.sources.stations import clean_station_lookup, read_station_codes
-from railyard.sources.store import TableStore, ensure_checkpoint_dir
+from railyard.sources.store import TableStore, code_fingerprint, ensure_checkpoint_dir
 from railyard.sources.tickets import accepted_rows, read_ticket_sales, typed_for_storage
 from railyard.streaming import daily_sales as stream_sales
 from railyard.streaming import ingest
@@ -352,28 +352,34 @@ def predict_disruption(
 
 # ---------------------------------------------------------- streaming
 
+def _stream_folder(store: TableStore, name: str) -> str:
+    """Output and progress of a stream, per version of the library: a new version
+    of the rules starts a fresh stream instead of resuming the old one's state."""
+    return store.path(f"{name}/code={code_fingerprint()[:16]}")
+
+
 def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticket files of ``data_dir`` into bronze; return the bronze table."""
     ensure_checkpoint_dir(spark)
-    store = TableStore(spark, data_dir)
+    folder = _stream_folder(TableStore(spark, data_dir), "stream_ticket_ingest")
     query = ingest.start_ingest(
         ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet"),
-        store.path("stream_bronze"),
-        store.path("stream_bronze_quarantine"),
-        store.path("_stream_bronze_checkpoint"),
+        f"{folder}/bronze",
+        f"{folder}/quarantine",
+        f"{folder}/_checkpoint",
     )
     query.awaitTermination()
-    return ingest.read_ingested(spark, store.path("stream_bronze"))
+    return ingest.read_ingested(spark, f"{folder}/bronze")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ticket rows into running daily sales; return the totals table."""
     ensure_checkpoint_dir(spark)
-    store = TableStore(spark, data_dir)
+    folder = _stream_folder(TableStore(spark, data_dir), "stream_daily_sales")
     query = stream_sales.start_daily_sales(
         stream_sales.daily_sales_updates(ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet")),
-        store.path("stream_daily_sales"),
-        store.path("_stream_daily_sales_checkpoint"),
+        f"{folder}/daily_sales",
+        f"{folder}/_checkpoint",
     )
     query.awaitTermination()
-    return stream_sales.read_daily_sales(spark, store.path("stream_daily_sales"))
+    return stream_sales.read_daily_sales(spark, f"{folder}/daily_sales")
