@@ -54,10 +54,15 @@ class LayerBuild:
         typed_tickets: DataFrame,
         raw_stations: DataFrame,
         as_of: dt.date | str = warehouse.DEFAULT_AS_OF,
+        stored_silver: DataFrame | None = None,
     ):
         """``typed_tickets`` are ticket rows typed with their first failing column
-        (see ``sources.tickets.typed_for_storage``), ideally read from storage."""
+        (see ``sources.tickets.typed_for_storage``), ideally read from storage.
+        ``stored_silver``, when given, is silver already derived from the same
+        accepted rows and lookup; the silver step then writes it instead of
+        recomputing it."""
         self.store = store
+        self.stored_silver = stored_silver
         self.typed_tickets = typed_tickets
         self.raw_stations = raw_stations
         self.as_of = as_of
@@ -85,12 +90,14 @@ class LayerBuild:
         )
 
     def silver(self) -> DataFrame:
-        return self._once(
-            "build_silver_tickets",
-            lambda: self.store.write(
-                warehouse.build_silver(self.bronze(), self.lookup(), self.as_of), "build_silver_tickets"
-            ),
-        )
+        def build():
+            if self.stored_silver is not None:
+                self.bronze()
+                self.lookup()
+                return self.store.write(self.stored_silver, "build_silver_tickets")
+            return self.store.write(warehouse.build_silver(self.bronze(), self.lookup(), self.as_of), "build_silver_tickets")
+
+        return self._once("build_silver_tickets", build)
 
     def valid(self) -> DataFrame:
         def build():
