@@ -201,7 +201,7 @@ def dq_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = warehouse.DEFAULT_AS_OF) -> LayerBuild:
     """The warehouse layers of ``data_dir``; with the default reference date the
     silver step reuses the stored silver version."""
-    stored = silver(spark, data_dir) if str(as_of) == str(warehouse.DEFAULT_AS_OF) else None
+    stored = (lambda: silver(spark, data_dir)) if str(as_of) == str(warehouse.DEFAULT_AS_OF) else None
     return LayerBuild(
         TableStore(spark, data_dir), typed_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of, stored
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -54,12 +55,12 @@ class LayerBuild:
         typed_tickets: DataFrame,
         raw_stations: DataFrame,
         as_of: dt.date | str = warehouse.DEFAULT_AS_OF,
-        stored_silver: DataFrame | None = None,
+        stored_silver: Callable[[], DataFrame] | None = None,
     ):
         """``typed_tickets`` are ticket rows typed with their first failing column
         (see ``sources.tickets.typed_for_storage``), ideally read from storage.
-        ``stored_silver``, when given, is silver already derived from the same
-        accepted rows and lookup; the silver step then writes it instead of
+        ``stored_silver``, when given, returns silver already derived from the
+        same accepted rows and lookup; the silver step then writes it instead of
         recomputing it."""
         self.store = store
         self.stored_silver = stored_silver
@@ -94,7 +95,7 @@ class LayerBuild:
             if self.stored_silver is not None:
                 self.bronze()
                 self.lookup()
-                return self.store.write(self.stored_silver, "build_silver_tickets")
+                return self.store.write(self.stored_silver(), "build_silver_tickets")
             return self.store.write(warehouse.build_silver(self.bronze(), self.lookup(), self.as_of), "build_silver_tickets")
 
         return self._once("build_silver_tickets", build)
