@@ -203,7 +203,7 @@ def layer_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = wareh
     silver step reuses the stored silver version."""
     stored = (lambda: silver(spark, data_dir)) if str(as_of) == str(warehouse.DEFAULT_AS_OF) else None
     return LayerBuild(
-        TableStore(spark, data_dir), typed_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of, stored
+        TableStore(spark, data_dir), lambda: typed_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of, stored
     )
 
 

@@ -52,23 +52,30 @@ class LayerBuild:
     def __init__(
         self,
         store: TableStore,
-        typed_tickets: DataFrame,
+        typed_tickets: DataFrame | Callable[[], DataFrame],
         raw_stations: DataFrame,
         as_of: dt.date | str = warehouse.DEFAULT_AS_OF,
         stored_silver: Callable[[], DataFrame] | None = None,
     ):
         """``typed_tickets`` are ticket rows typed with their first failing column
-        (see ``sources.tickets.typed_for_storage``), ideally read from storage.
+        (see ``sources.tickets.typed_for_storage``), ideally read from storage,
+        or a function returning them when first needed.
         ``stored_silver``, when given, returns silver already derived from the
         same accepted rows and lookup; the silver step then writes it instead of
         recomputing it."""
         self.store = store
         self.stored_silver = stored_silver
-        self.typed_tickets = typed_tickets
+        self._typed_source = typed_tickets
         self.raw_stations = raw_stations
         self.as_of = as_of
         self._built: dict[str, DataFrame] = {}
 
+    @property
+    def typed_tickets(self) -> DataFrame:
+        if callable(self._typed_source):
+            self._typed_source = self._typed_source()
+        return self._typed_source
+
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._built:
             self._built[name] = build()
