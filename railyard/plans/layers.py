@@ -109,9 +109,10 @@ class LayerBuild:
 
     def valid(self) -> DataFrame:
         def build():
-            valid, rejected = normalize.split_constraints(self.silver(), self.lookup())
-            self.store.write(rejected, "silver_rejected")
-            return self.store.write(valid, "enforce_3nf_constraints")
+            # Tag every silver row once, then split the stored tags.
+            tagged = self.store.write(normalize.constraint_reasons(self.silver(), self.lookup()), "silver_constraint_check")
+            self.store.write(normalize.rejected_rows(tagged), "silver_rejected")
+            return self.store.write(normalize.valid_rows(tagged), "enforce_3nf_constraints")
 
         return self._once("enforce_3nf_constraints", build)
 

@@ -107,14 +107,20 @@ def constraint_reasons(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     return flagged.select(*silver.columns, reason.alias("reject_reason"))
 
 
+def valid_rows(tagged: DataFrame) -> DataFrame:
+    """Rows of ``constraint_reasons`` that break no rule, as silver rows."""
+    return tagged.filter(_c("reject_reason").isNull()).drop("reject_reason")
+
+
+def rejected_rows(tagged: DataFrame) -> DataFrame:
+    """Rows of ``constraint_reasons`` that break a rule: (transaction_id, reason)."""
+    return tagged.filter(_c("reject_reason").isNotNull()).select("transaction_id", F.col("reject_reason").alias("reason"))
+
+
 def split_constraints(silver: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid silver rows, rejected rows as (transaction_id, reason))."""
     tagged = constraint_reasons(silver, lookup)
-    valid = tagged.filter(_c("reject_reason").isNull()).drop("reject_reason")
-    rejected = tagged.filter(_c("reject_reason").isNotNull()).select(
-        "transaction_id", F.col("reject_reason").alias("reason")
-    )
-    return valid, rejected
+    return valid_rows(tagged), rejected_rows(tagged)
 
 
 def _route_keys(df: DataFrame) -> list[Column]:
