@@ -99,10 +99,6 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
-        hadoop_path, fs = _hadoop_fs(self.spark, self.path(name) + "/_SUCCESS")
-        return bool(fs.exists(hadoop_path))
-
     def derived(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:
         """A table derived from ``inputs``, built once per version of the inputs and code.
 

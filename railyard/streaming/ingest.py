@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.sources.schemas import RAW_TICKET_SCHEMA, TICKET_COLUMNS
-from railyard.sources.tickets import split_bronze
+from railyard.sources.tickets import accepted_rows, rejected_rows, typed_for_storage
 
 
 def raw_ticket_stream(
@@ -38,9 +38,13 @@ def raw_ticket_stream(
 
 def _write_batch(bronze_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_bronze(batch)
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        accepted.write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
+        # The batch is typed once and kept for its two outputs (a batch is bounded).
+        typed = typed_for_storage(batch).persist()
+        try:
+            rejected_rows(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            accepted_rows(typed).write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
+        finally:
+            typed.unpersist()
 
     return write
 
