@@ -8,6 +8,6 @@ WITH r AS (SELECT kind, label, CAST(rate AS DOUBLE) AS rate FROM discount_rates)
            LEFT JOIN r cr ON cr.kind = 'railcard'
                 AND cr.label = CASE e.railcard WHEN 'No Railcard' THEN 'None' ELSE e.railcard END)
 SELECT ticket_type, railcard, CAST(count(*) AS BIGINT) AS tickets, sum(potential) AS potential_gross,
-       sum(potential) - CAST(sum(price) AS DOUBLE) AS discount_loss,
+       sum(potential - CAST(price AS DOUBLE)) AS discount_loss,
        CAST(sum(revenue_at_risk) AS DECIMAL(24, 2)) AS refund_exposure, CAST(sum(net_revenue) AS DECIMAL(24, 4)) AS net_revenue
 FROM t GROUP BY ticket_type, railcard
