@@ -25,3 +25,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert read_schema
     for column in ("refund_request", "reason_for_delay", "time_of_purchase", "payment_method"):
         assert all(column not in line.split("ReadSchema")[1] for line in read_schema), column
+
+
+@pytest.mark.parametrize("name", ["bottleneck_routes", "station_revenue", "dq_summary", "dq_duplicate_rows"])
+def test_aggregation_is_partial_before_the_shuffle(spark, sf001, name):
+    # Map-side partial aggregation collapses a hot key before any exchange.
+    df = getattr(jobs, name)(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan, name
+    first_exchange = plan.find("Exchange hashpartitioning")
+    assert first_exchange != -1
+    assert plan.rfind("partial_") > first_exchange, name
