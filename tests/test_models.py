@@ -1,12 +1,13 @@
 """Invariants of the keyed models: dense keys, star schema, normalised tables
 and the layered load."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from railyard import jobs
 from railyard.operators.keys import dense_keys
 from railyard.plans import star
-from railyard.plans.layers import LOAD_STEPS
+from railyard.plans.layers import LOAD_STEPS, LayerBuild, LoadFailed, load_all_layers
 from railyard.sources.store import TableStore
 
 
@@ -81,3 +82,15 @@ def test_sample_is_repeatable(spark, sf001):
     a = [tuple(r) for r in jobs.sample_silver(spark, sf001).collect()]
     b = [tuple(r) for r in jobs.sample_silver(spark, sf001).collect()]
     assert len(a) == 20 and a == b
+
+
+def test_failed_step_stops_the_load_after_writing_the_audit(spark, sf001, scratch_dir):
+    # A made-up station file without a station_name column makes step 2 fail.
+    broken_stations = spark.createDataFrame([("YRK", "1", "2")], "code string, lat string, long string")
+    store = TableStore(spark, sf001, root=scratch_dir)
+    build = LayerBuild(store, jobs.typed_tickets(spark, sf001), broken_stations)
+    with pytest.raises(LoadFailed):
+        load_all_layers(spark, build)
+    audit = {r.step: r.status for r in store.read("load_audit").collect()}
+    assert audit[1] == "ok" and audit[2] == "failed"
+    assert all(audit[step] == "skipped" for step in range(3, 10))
