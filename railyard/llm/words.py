@@ -71,10 +71,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def split_words(texts: list[str | None], table: np.ndarray) -> Words:
-    """Words of the texts with A-Z lower-cased; a missing text has none."""
+def split_words(texts: list[str | None], table: np.ndarray, fold: bool = True) -> Words:
+    """Words of the texts, with A-Z lower-cased if `fold`; a missing text has none."""
     parts = [(text or "").encode("utf-8", "replace") for text in texts]
-    buffer = b"\n".join(parts).lower()
+    buffer = b"\n".join(parts)
+    buffer = buffer.lower() if fold else buffer
     data = np.frombuffer(buffer, np.uint8)
     flags = np.zeros(len(data) + 2, np.int8)
     flags[1:-1] = table[data]
