@@ -8,9 +8,9 @@ its length and its number among the pieces of that length.
 
 from __future__ import annotations
 
+import json
 import math
 import os
-import re
 import zlib
 from dataclasses import dataclass, field
 
@@ -20,50 +20,108 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.tables import annotate, read_table, stored
-from railyard.llm.words import buffers
+from railyard.llm.words import buffers, hash_spans
 
 #: Token that ends every document.
 END = 0
-_SPACED = re.compile(r" \s|\s |\0")
-_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
+#: UTF-8 bytes that begin a character other than white space, whatever follows them.
+_WORD_START = np.ones(256, bool)
+_WORD_START[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[str, WordEncoder] = {}
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[str]]:
+    """Tokens of a byte-level tokenizer file as bytes with their ids, and its special tokens.
+
+    Such files write each byte as one visible character: printable Latin-1
+    bytes as themselves, the others in order from code point 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        data = json.load(file)
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    as_byte = {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+    special = [token["content"] for token in data["added_tokens"]]
+    return {bytes(map(as_byte.__getitem__, token)): n for token, n in data["model"]["vocab"].items() if token not in special}, special
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes texts word by word with a byte-level tokenizer and remembers the words' ids.
 
-    The tokenizer never joins characters across a space that stands between two
-    words, so the words' ids in order are the text's ids.
+    Such a tokenizer never joins characters across the front of a space that
+    precedes a word, so the words' ids in order are the text's ids.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 3_000_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        ranks, self._special = read_vocabulary(path)
+        self._fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._bytes[list(ranks.values())] = [len(token) for token in ranks]
         self._limit = limit
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys = np.empty(0, np.uint64)  # hashes of the known words, sorted
+        self._first, self._size = np.empty(0, np.int64), np.empty(0, np.int64)  # their ids in the pool
+        self._pool = np.empty(0, "<u4")
+
+    def _learn(self, keys: np.ndarray, words: list[bytes], plain: np.ndarray) -> None:
+        """Encode new words: plain ones in one go by the faster library, the rest one by one."""
+        together = [word for word, simple in zip(words, plain.tolist(), strict=True) if simple]
+        ids = np.array(self._fast.encode_ordinary(b"".join(together).decode()), "<u4")
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(word) for word in together])) + 1
+        rest = [word.decode() for word, simple in zip(words, plain.tolist(), strict=True) if not simple]
+        others = [np.array(encoding.ids, "<u4") for encoding in self._tokenizer.encode_batch(rest, add_special_tokens=False)]
+        size, first = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        size[plain] = np.diff(ends, prepend=0)
+        size[~plain] = [len(own) for own in others]
+        first[plain] = np.cumsum(size[plain]) - size[plain]
+        first[~plain] = len(ids) + np.cumsum(size[~plain]) - size[~plain]
+        first += len(self._pool)
+        self._pool = np.concatenate([self._pool, ids, *others])
+        at = np.searchsorted(self._keys, keys)
+        self._keys, self._first, self._size = (np.insert(old, at, new) for old, new in ((self._keys, keys), (self._first, first), (self._size, size)))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text."""
-        words = [_BOUNDARY.split(text) if _SPACED.search(text) else text.replace(" ", "\0 ").split("\0") for text in (t or "" for t in texts)]
-        if len(self._known) > self._limit:
-            self._known.clear()
-        new = list({word for own in words for word in own}.difference(self._known))
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(encoding.ids, "<u4").tobytes()
-        found = [b"".join(map(self._known.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > 100:  # long runs hardly ever come again
-                del self._known[word]
-        return found
-
-
-def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
+        parts = [(text or "").encode("utf-8", "replace") for text in texts]
+        buffer = b"".join(parts)
+        if not buffer:
+            return [self._pool[:0]] * len(texts)
+        data = np.frombuffer(buffer, np.uint8)
+        offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])])
+        starts = np.flatnonzero((data[:-1] == 0x20) & _WORD_START[data[1:]])
+        starts = np.union1d(starts, offsets[:-1][offsets[:-1] < len(data)])
+        ends = np.append(starts[1:], len(data))
+        keys, example, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self._keys) > self._limit:
+            self._forget()
+        new = ~np.isin(keys, self._keys, assume_unique=True)
+        example = example[new]
+        # Latin, Greek and Cyrillic words after a space, and no special token anywhere near
+        plain = (data[starts[example]] == 0x20) & (np.maximum.reduceat(data, starts)[example] < 0xD5)
+        plain &= not any(token.encode() in buffer for token in self._special)
+        self._learn(keys[new], [buffer[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)], plain)
+        known = np.searchsorted(self._keys, keys)[word]
+        size = self._size[known]
+        before = np.concatenate([[0], np.cumsum(size)])
+        ids = self._pool[np.repeat(self._first[known] - before[:-1], size) + np.arange(before[-1])]
+        bounds = before[np.searchsorted(starts, offsets)]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
+
+def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
     """Number, start, length and CRC-32 of each piece of a document; all but the first have `capacity` ids."""
-    total = len(ids) // 4
+    total = len(ids)
     first = total % capacity or capacity
     bounds = [0, *range(first, total + 1, capacity)] if total else []
-    return [(n, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for n, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
+    return [(n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
@@ -76,11 +134,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Da
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
-        end = np.array([END], "<u4").tobytes()
+        end = np.array([END], "<u4")
 
         def work(texts: list[str | None]) -> list[tuple]:
             return [
-                ([dict(zip(("piece", "start", "length", "ids_crc32"), piece, strict=True)) for piece in cut(ids + end, capacity)],)
+                ([dict(zip(("piece", "start", "length", "ids_crc32"), piece, strict=True)) for piece in cut(np.append(ids, end), capacity)],)
                 for _, part in buffers(texts)
                 for ids in encoder.encode(part)
             ]
