@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm import decontamination, packing, quality_model, secret_scan, shingle_join
-from railyard.llm.tables import held_out, read_table, stored
+from railyard.llm.tables import held_out, likely_among, read_table, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate class."""
     classes = shingle_join.similar_documents(docs)
-    return docs.join(classes.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(classes.where("component_id != doc_id").select("doc_id"))
+    likely = F.coalesce(likely_among(copies, "doc_id"), F.lit(False))
+    # only documents that may be copies are shuffled for the join
+    return docs.where(~likely).union(docs.where(likely).join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
