@@ -20,6 +20,8 @@ from railyard.llm.words import SPACED, buffers, mix, shingles, split_words
 #: Number of vectors that n-grams are hashed to, and numbers kept for marks.
 BUCKETS = 1 << 15
 MARKS = 8
+#: Characters whose n-grams are held at once; each takes about 200 bytes.
+BUFFER = 1 << 18
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ class QualityModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of class 1 for each text; an empty text has only the mark that every text has."""
         found = np.empty(len(texts))
-        for at, part in buffers(texts):
+        for at, part in buffers(texts, BUFFER):
             buckets, first = features(part)
             sums = np.add.reduceat(self.pull[buckets], first)
             found[at : at + len(part)] = sums / np.diff(np.append(first, len(buckets)))
@@ -81,7 +83,7 @@ def train(texts: list[str | None], labels: np.ndarray, size: int = 8, updates: i
     """Learn vectors and softmax weights by stochastic gradient descent, in about `updates` mini-batches of documents."""
     rng = np.random.default_rng(seed)
     rows: list[tuple[np.ndarray, np.ndarray]] = []
-    for _, part in buffers(texts):
+    for _, part in buffers(texts, BUFFER):
         buckets, first = features(part)
         for own in np.split(buckets, first[1:]):
             ids, counts = np.unique(own, return_counts=True)
