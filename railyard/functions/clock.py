@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end with \z, as $ also matches before a final line break.
 # Exactly HH:mm:ss, hour 00-23.
-STRICT_CLOCK = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+STRICT_CLOCK = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 # H:mm or HH:mm with optional :ss, hour 0-23.
-LENIENT_CLOCK = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LENIENT_CLOCK = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 

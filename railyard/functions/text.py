@@ -75,6 +75,11 @@ def null_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _capital(letter: Column) -> Column:
+    """Upper case of one letter; a letter without a single capital, such as ß, stays."""
+    return F.when(F.char_length(F.upper(letter)) > 1, letter).otherwise(F.upper(letter))
+
+
 def proper_case(c: Column) -> Column:
     """Drop non-printable characters, strip whitespace, and capitalise each letter
     that starts the value or follows a non-letter; lower-case the rest.
@@ -86,6 +91,6 @@ def proper_case(c: Column) -> Column:
     cleaned = strip_whitespace(F.regexp_replace(c, _NON_PRINTABLE, ""))
     pieces = F.split(cleaned, _AFTER_NON_LETTER)
     capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
+        pieces, lambda p: F.concat(_capital(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
     )
     return F.when(c.isNotNull(), F.array_join(capitalised, ""))

@@ -12,13 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators.partitioning import spread_small_input
 from railyard.plans import analysis, insights, ml, quality, reports, star, warehouse
 from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
 from railyard.sources.stations import clean_station_lookup, read_station_codes
-from railyard.sources.store import TableStore, code_fingerprint, ensure_checkpoint_dir
+from railyard.sources.store import RULES_VERSION, TableStore, ensure_checkpoint_dir, is_folder
 from railyard.sources.tickets import accepted_rows, read_ticket_sales, typed_for_storage
 from railyard.streaming import daily_sales as stream_sales
 from railyard.streaming import ingest
@@ -37,7 +36,7 @@ def discount_rates_path(data_dir: str) -> str:
 
 
 def raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_ticket_sales(spark, ticket_sales_path(data_dir)))
+    return read_ticket_sales(spark, ticket_sales_path(data_dir))
 
 
 def raw_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +359,15 @@ def predict_disruption(
 def _stream_folder(store: TableStore, name: str) -> str:
     """Output and progress of a stream, per version of the library: a new version
     of the rules starts a fresh stream instead of resuming the old one's state."""
-    return store.path(f"{name}/code={code_fingerprint()[:16]}")
+    return store.path(f"{name}/rules={RULES_VERSION}")
+
+
+def _ticket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows of the whole ticket table, be it one file or a folder of files."""
+    table = ticket_sales_path(data_dir)
+    if is_folder(spark, table):
+        return ingest.raw_ticket_stream(spark, table)
+    return ingest.raw_ticket_stream(spark, data_dir, table.rsplit("/", 1)[-1])
 
 
 def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +375,7 @@ def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     folder = _stream_folder(TableStore(spark, data_dir), "stream_ticket_ingest")
     query = ingest.start_ingest(
-        ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet"),
+        _ticket_stream(spark, data_dir),
         f"{folder}/bronze",
         f"{folder}/quarantine",
         f"{folder}/_checkpoint",
@@ -382,7 +389,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     folder = _stream_folder(TableStore(spark, data_dir), "stream_daily_sales")
     query = stream_sales.start_daily_sales(
-        stream_sales.daily_sales_updates(ingest.raw_ticket_stream(spark, data_dir, "ticket_sales*.parquet")),
+        stream_sales.daily_sales_updates(_ticket_stream(spark, data_dir)),
         f"{folder}/daily_sales",
         f"{folder}/_checkpoint",
     )

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast and NULL-safe multi-column equi-joins."""
+"""Joins: NULL-safe multi-column equi-joins."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` is small; otherwise leave
-    the join strategy to the planner (a shuffle join)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     cond = None
     for lcol, rcol in pairs:
@@ -35,15 +20,13 @@ def attach_key(
     dimension: DataFrame,
     attributes: Sequence[str],
     key_name: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the dimension key whose attributes equal the fact row's (NULL matches NULL).
 
-    The dimension is broadcast when its size is checked small; every fact row
-    keeps its position (inner join, one match per row when the dimension is
+    Adaptive execution picks the join from the dimension's size in bytes; every
+    fact row keeps its position (inner join, one match per row when the dimension is
     distinct on ``attributes``).
     """
     dim = dimension.select(*[F.col(a).alias(f"_d_{a}") for a in attributes], F.col(key_name))
-    dim = broadcast_if_small(dim, max_broadcast_rows)
     cond = null_safe_condition(facts, dim, [(a, f"_d_{a}") for a in attributes])
     return facts.join(dim, cond, "inner").drop(*[f"_d_{a}" for a in attributes])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from railyard.functions.clock import format_clock
 from railyard.operators.aggregates import mean_pct, pct
-from railyard.operators.joins import broadcast_if_small
 from railyard.plans.analysis import CANCELLED, DELAYED
 
 NET = "decimal(24,4)"
@@ -30,7 +29,7 @@ def _relabel(c: Column, mapping: dict[str, str]) -> Column:
 def discount_leakage(enriched: DataFrame, rates: DataFrame) -> DataFrame:
     """Potential full-fare gross, discount loss, refund exposure and net revenue
     per (ticket type, railcard); a label without a rate has rate 0."""
-    small = broadcast_if_small(rates.select("kind", "label", F.col("rate").cast("double").alias("rate")))
+    small = (rates.select("kind", "label", F.col("rate").cast("double").alias("rate")))
     type_rates = small.filter(F.col("kind") == "ticket_type").select(
         F.col("label").alias("_type_label"), F.col("rate").alias("_type_rate")
     )
@@ -133,10 +132,10 @@ def forecast_revenue(enriched: DataFrame, days: int = 28) -> DataFrame:
         F.lit(0.0)
     )
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    # The latest journey date overall is one value.
-    last = daily.agg(F.max("date_of_journey")).first()[0]
+    # The latest journey date overall, with or without a route, is one value.
+    last = enriched.agg(F.max("date_of_journey")).first()[0]
     fit = fit.withColumn("_last", F.lit(last).cast("date"))
-    fit = broadcast_if_small(fit.select("route_name", "_first", "_last", "a", "b"))
+    fit = (fit.select("route_name", "_first", "_last", "a", "b"))
     residuals = (
         daily.join(fit.select("route_name", "a", "b"), "route_name")
         .groupBy("route_name", F.weekday("date_of_journey").alias("_wd"))

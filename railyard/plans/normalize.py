@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.text import fold
-from railyard.operators.joins import broadcast_if_small
 from railyard.operators.keys import dense_keys
 
 # Longest text each normalised column holds.
@@ -84,7 +83,7 @@ def constraint_reasons(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         .select(F.col("transaction_id").alias("_dup_id"), F.lit(True).alias("_dup"))
     )
     names = lookup.select(fold(_c("station_name")).alias("_name")).distinct()
-    names = broadcast_if_small(names.select("_name", F.lit(True).alias("_known")))
+    names = (names.select("_name", F.lit(True).alias("_known")))
     origin = names.select(F.col("_name").alias("_o_name"), F.col("_known").alias("_o_known"))
     dest = names.select(F.col("_name").alias("_d_name"), F.col("_known").alias("_d_known"))
     flagged = (
@@ -131,7 +130,7 @@ def nf_routes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     pairs = valid.groupBy(*_route_keys(valid)).agg(
         F.min("departure_station").alias("departure_station"), F.min("arrival_destination").alias("arrival_destination")
     )
-    codes = broadcast_if_small(lookup.select(fold(_c("station_name")).alias("_k"), _c("code")))
+    codes = (lookup.select(fold(_c("station_name")).alias("_k"), _c("code")))
     o = codes.select(F.col("_k").alias("_ok"), F.col("code").alias("_ocode"))
     d = codes.select(F.col("_k").alias("_dk"), F.col("code").alias("_dcode"))
     named = (
@@ -156,7 +155,7 @@ def nf_routes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def with_route_id(valid: DataFrame, routes: DataFrame) -> DataFrame:
-    r = broadcast_if_small(
+    r = (
         routes.select(
             fold(_c("departure_station")).alias("_ro"), fold(_c("arrival_destination")).alias("_rd"), "route_id"
         )
@@ -192,7 +191,7 @@ def nf_journey_status(valid: DataFrame) -> DataFrame:
 def with_outcome_keys(valid: DataFrame, routes: DataFrame, schedule: DataFrame, statuses: DataFrame) -> DataFrame:
     """Valid silver rows with their trip and status ids (both small, broadcast)."""
     routed = with_route_id(valid, routes)
-    trips = broadcast_if_small(
+    trips = (
         schedule.select(
             F.col("route_id").alias("_tr"),
             F.col("departure_time").alias("_tdep"),
@@ -207,7 +206,7 @@ def with_outcome_keys(valid: DataFrame, routes: DataFrame, schedule: DataFrame,
         & (routed["arrival_time"] == trips["_tarr"]),
         "inner",
     ).drop("_tr", "_tdep", "_tarr")
-    st = broadcast_if_small(
+    st = (
         statuses.select(
             fold(_c("status")).alias("_ss"), fold(_c("reason_for_delay")).alias("_sr"), "journey_status_id"
         )

@@ -582,8 +582,10 @@ def delay_rate_by_type(enriched: DataFrame) -> DataFrame:
 
 
 def disruption_heatmap(enriched: DataFrame) -> DataFrame:
-    """Not-on-time tickets by weekday x time of day: 28 cells, empty cells NULL."""
-    rows = enriched.filter(_not_on_time() & F.col("transaction_id").isNotNull())
-    counts = rows.groupBy("day_name", "time_of_day").agg(_count().cast("bigint").alias("tickets"))
+    """Not-on-time tickets by weekday x time of day: 28 cells.
+
+    A cell counts its rows that have an id; a cell without any row is NULL."""
+    rows = enriched.filter(_not_on_time())
+    counts = rows.groupBy("day_name", "time_of_day").agg(F.count("transaction_id").alias("tickets"))
     grid = _grid(counts, "day_name", "time_of_day", WEEKDAYS, TIMES_OF_DAY)
     return grid.join(counts, ["day_name", "time_of_day"], "left").select("day_name", "time_of_day", "tickets")

@@ -11,7 +11,7 @@ WITH daily AS (SELECT route_name, date_of_journey AS d, CAST(sum(net_revenue) AS
      ab AS (SELECT route_name, first_d, b, (sy - b * st) / n AS a FROM coef),
      effects AS (SELECT p.route_name, isodow(p.d) AS wd, avg(p.y - (ab.a + ab.b * p.t)) AS effect
                  FROM pts p JOIN ab USING (route_name) GROUP BY 1, 2),
-     last AS (SELECT max(d) AS last_d FROM daily)
+     last AS (SELECT max(date_of_journey) AS last_d FROM enrich_tickets)
 SELECT ab.route_name, CAST(last_d + CAST(k AS INTEGER) AS DATE) AS forecast_date,
        ab.a + ab.b * CAST((last_d + CAST(k AS INTEGER)) - first_d AS DOUBLE) + coalesce(e.effect, 0) AS forecast
 FROM ab CROSS JOIN last CROSS JOIN range(1, 29) AS h(k)

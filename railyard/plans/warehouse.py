@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from railyard.functions.clock import clock_between, minute_boundaries
 from railyard.functions.labels import map_labels
 from railyard.functions.text import fold, upper_trim
-from railyard.operators.joins import broadcast_if_small
 from railyard.sources.schemas import MONEY
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -291,7 +290,7 @@ def punctuality_columns(wrap_midnight: bool = False) -> dict[str, Column]:
 # ----------------------------------------------------------------- silver
 
 def _code_lookup(lookup: DataFrame, prefix: str) -> DataFrame:
-    return broadcast_if_small(
+    return (
         lookup.select(fold(F.col("station_name")).alias(f"{prefix}_key"), F.col("code").alias(f"{prefix}_code"))
     )
 

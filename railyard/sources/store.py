@@ -17,12 +17,12 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
-_CODE_DIGEST: list[str] = []
+#: Raise this when a change of the rules alters stored tables; they are then built anew.
+RULES_VERSION = "2"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -31,31 +31,27 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder on its file system."""
+    hadoop_path, fs = _hadoop_fs(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest of every file under ``paths``: name, length and modification time."""
+    """Digest of each path's modification time, total length and number of files.
+
+    The file system sums a folder up itself, so the cost here does not grow
+    with the number of files.
+    """
     entries = []
     for path in paths:
         hadoop_path, fs = _hadoop_fs(spark, path)
-        files = fs.listFiles(hadoop_path, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        total = fs.getContentSummary(hadoop_path)
+        changed = fs.getFileStatus(hadoop_path).getModificationTime()
+        entries.append(f"{path}|{changed}|{total.getLength()}|{total.getFileCount()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
-def code_fingerprint() -> str:
-    """Digest of this library's source, so derived tables are rebuilt after a code change."""
-    if not _CODE_DIGEST:
-        root = Path(__file__).resolve().parent.parent
-        digest = hashlib.sha1()
-        for file in sorted(root.rglob("*")):
-            if file.suffix in (".py", ".sql") and file.is_file():
-                digest.update(str(file.relative_to(root)).encode("utf-8"))
-                digest.update(file.read_bytes())
-        _CODE_DIGEST.append(digest.hexdigest())
-    return _CODE_DIGEST[0]
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (created locally only in local mode)."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -106,7 +102,7 @@ class TableStore:
         A build writes to a folder of its own and is then renamed into place, so
         concurrent builders never expose a half-written table; a builder that
         loses the race removes only its own folder."""
-        version = hashlib.sha1((input_fingerprint(self.spark, inputs) + code_fingerprint()).encode()).hexdigest()[:16]
+        version = hashlib.sha1((input_fingerprint(self.spark, inputs) + RULES_VERSION).encode()).hexdigest()[:16]
         final = self.path(f"{name}/version={version}")
         final_path, fs = _hadoop_fs(self.spark, final)
         if not fs.exists(final_path.suffix("/_SUCCESS")):

@@ -25,7 +25,7 @@ from railyard.sources.schemas import (
 )
 
 # Optional minus sign, digits, optional point with one or two digits.
-PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def read_ticket_sales(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
