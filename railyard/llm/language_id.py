@@ -93,7 +93,10 @@ class CrossParser:
             self._tables.append(table.ravel())
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
-        """Phrases per text (rows) and language (columns)."""
+        """Phrases per text (rows) and language (columns).
+
+        A byte that a language never has ends a phrase and forms one with what follows.
+        """
         sizes = np.array([len(text) for text in texts])
         pieces = -(-sizes // PIECE)
         owner = np.repeat(np.arange(len(texts)), pieces)

@@ -62,8 +62,10 @@ class SecretModel:
 def _transitions(words: list[str]) -> np.ndarray:
     size = len(ALPHABET) + 1
     codes = _CODES[np.frombuffer(("\n" + "\n".join(words)).encode("ascii", "replace"), np.uint8) & 127]
-    counts = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size) + 0.1
-    return np.log(counts / counts.sum(1, keepdims=True))
+    counts = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size)
+    alone = (counts.sum(0) + 0.1) / (counts.sum() + 0.1 * size)
+    # where little is known of what follows a character, each character's own frequency counts
+    return np.log((counts + 5 * alone) / (counts.sum(1, keepdims=True) + 5))
 
 
 def random_strings(count: int, seed: int = 7) -> list[str]:
