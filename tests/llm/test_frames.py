@@ -44,7 +44,7 @@ def test_join_links_like_brute_force(docs):
     alike = lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
     assert alike(4, 5) and alike(4, 6) and alike(2, 3)
     assert found == {n: (len(own), {3: 2, 5: 4, 6: 4}.get(n, n)) for n, own in enumerate(sets)}
-    split = {row.doc_id: row.component_id for row in shingle_join.similar_documents(docs, block=1).collect()}
+    split = {row.doc_id: row.component_id for row in shingle_join.similar_documents(docs, block=1, near=1).collect()}
     assert split == {n: component for n, (_, component) in found.items()}
     assert shingle_join.similar_documents(docs.where("doc_id < 0")).count() == 0
 

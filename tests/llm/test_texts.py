@@ -8,6 +8,7 @@ import pytest
 
 from railyard.llm import chat_format, decontamination, language_id, packing, personal_data, quality_model, secret_scan
 from railyard.llm.html_extract import extract_text
+from railyard.llm.shingle_join import may_link, sketch_sets
 from railyard.llm.words import ALPHANUMERIC, SPACED, split_words
 
 # Made up for the tests: no real credentials or people.
@@ -134,3 +135,20 @@ def test_packing_is_gapless_and_tight():
         for places in sequences.values():
             ends = [0, *np.cumsum([length for _, length in sorted(places)])]
             assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 20
+
+
+def test_sketches_only_reject_sets_that_differ_too_much():
+    random_sets = np.random.default_rng(7)
+    rejected = 0
+    for size in (1, 9, 130, 700, 5000):
+        own = np.unique(random_sets.integers(0, 1 << 63, size).astype(np.uint64))
+        for share in (1.0, 0.97, 0.92, 0.9, 0.5, 0.0):
+            kept = own[: round(share * len(own))]
+            other = np.concatenate([kept, random_sets.integers(0, 1 << 63, len(own) - len(kept) + size // 40).astype(np.uint64)])
+            one, two = sketch_sets(np.concatenate([own, other]), np.array([len(own), len(other)]))
+            common = len(np.intersect1d(own, other))
+            linked = 100 * common >= 85 * (len(own) + len(other) - common)
+            passes = may_link(one, two, len(own), len(other), 85)
+            assert passes or not linked
+            rejected += not passes
+    assert rejected >= 8
