@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Hash values that stand for one row in the fractions of `hash_sample`.
 _SLOTS = 1 << 30
 #: Size of the bitmap in `likely_among`.
 _BITMAP_BITS = 1 << 24
+#: Bytes of text that a task turns into Python strings at once; a longer text is turned whole.
+PART_BYTES = 1 << 22
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,23 +44,36 @@ def add_columns(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return frame.select(*kept, *[column.alias(name) for name, column in columns.items()])
 
 
+def text_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[list[str | None]]:
+    """An Arrow column of texts as consecutive lists of about `size` bytes, so that a batch is never held twice as a whole."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    bounds = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+    for start, end in itertools.pairwise([0, *bounds.tolist(), len(texts)]):
+        yield texts.slice(start, end - start).to_pylist()
+
+
 def annotate(frame: DataFrame, column: str, schema: str, start: Callable[[], Callable[[list], list]]) -> DataFrame:
     """Add the fields of `schema`, computed from one text column in Arrow batches.
 
     `start` runs once per task and returns a function from a list of texts
     (None where missing) to a list of tuples.  Other columns stay in the JVM.
     """
-    fields = StructType.fromDDL(schema).fieldNames()
+    fields = StructType.fromDDL(schema)
+    types = to_arrow_type(fields)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            yield pd.DataFrame(work([text if isinstance(text, str) else None for text in batch]), columns=fields)
+            parts = []
+            for texts in text_parts(batch):
+                columns = zip(*work(texts), strict=True) if texts else [[] for _ in types]
+                parts.append(pa.StructArray.from_arrays([pa.array(own, kind.type) for own, kind in zip(columns, types, strict=True)], fields=list(types)))
+            yield pa.concat_arrays(parts)
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     held = free_name(frame, "annotation")
-    found = frame.withColumn(held, F.pandas_udf(run, schema)(F.col(column)))
-    return add_columns(found, {name: F.col(f"{held}.{name}") for name in fields}).drop(held)
+    found = frame.withColumn(held, F.arrow_udf(run, fields)(F.col(column)))
+    return add_columns(found, {name: F.col(f"{held}.{name}") for name in fields.fieldNames()}).drop(held)
 
 
 def hash_sample(frame: DataFrame, key: str, rows: int, total: int | None = None) -> DataFrame:
