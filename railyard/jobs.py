@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.plans import analysis, insights, ml, quality, reports, star, warehouse
+from railyard.plans import analysis, disruption, insights, ml, quality, reports, star, warehouse
 from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
@@ -257,8 +257,12 @@ def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return insights.sample_rows(silver(spark, data_dir), n)
 
 
-def enforce_3nf_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).rejected()
+def enforce_3nf_constraints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Split silver, store both parts and return the rejected rows; with ``strict``, any rejected row is an error."""
+    rejected = layer_build(spark, data_dir).rejected()
+    if strict and not rejected.isEmpty():
+        raise ValueError("some silver rows break the rules of the normalised tables; see the stored rejected rows")
+    return rejected
 
 
 def nf_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +305,7 @@ dq_untrimmed = _silver_check(quality.dq_untrimmed)
 dq_label_domains = _silver_check(quality.dq_label_domains)
 dq_refund_pattern = _silver_check(quality.dq_refund_pattern)
 dq_summary = _silver_check(quality.dq_summary)
+dq_check_evidence = _silver_check(quality.dq_check_evidence)
 dq_service_conflicts = _silver_check(quality.dq_service_conflicts)
 approx_distinct_services = _silver_check(insights.approx_distinct_services)
 
@@ -340,6 +345,21 @@ monthly_route_punctuality = _report(insights.monthly_route_punctuality)
 approx_price_quartiles = _report(insights.approx_price_quartiles)
 
 
+refund_claim_lag = _report(disruption.refund_claim_lag)
+disruption_incidents = _report(disruption.disruption_incidents)
+timetable_load = _report(disruption.timetable_load)
+delay_threshold_savings = _report(disruption.delay_threshold_savings)
+forecast_backtest = _report(disruption.forecast_backtest)
+
+
+def disruption_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruption.disruption_map(enrich_tickets(spark, data_dir), raw_stations(spark, data_dir))
+
+
+def peak_window_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruption.peak_window_options(enrich_tickets(spark, data_dir), discount_rates(spark, data_dir))
+
+
 def reconcile_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.reconcile_rule_sets(silver(spark, data_dir), enrich_tickets(spark, data_dir))
 

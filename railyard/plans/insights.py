@@ -4,12 +4,15 @@ approximate sketches for very large volumes, and table profiling/sampling."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import format_clock
 from railyard.operators.aggregates import mean_pct, pct
 from railyard.plans.analysis import CANCELLED, DELAYED
+from railyard.plans.warehouse import DEFAULT_AS_OF
 
 NET = "decimal(24,4)"
 GROSS = "decimal(24,2)"
@@ -108,10 +111,17 @@ def route_scorecard(enriched: DataFrame) -> DataFrame:
     return base.join(main, "route_name", "left")
 
 
-def forecast_revenue(enriched: DataFrame, days: int = 28) -> DataFrame:
+def last_journey_date(enriched: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> dt.date | None:
+    """The latest journey date up to ``as_of``, of rows with or without a route."""
+    return enriched.filter(F.col("date_of_journey") <= F.lit(str(as_of)).cast("date")).agg(F.max("date_of_journey")).first()[0]
+
+
+def forecast_revenue(enriched: DataFrame, days: int = 28, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Daily net revenue per route for ``days`` days after the last journey date,
     from a least-squares trend over days since the route's first date plus the
-    mean residual of the forecast day's weekday."""
+    mean residual of the forecast day's weekday.  Journeys after ``as_of``, such
+    as mistyped years, influence nothing."""
+    enriched = enriched.filter(F.col("date_of_journey") <= F.lit(str(as_of)).cast("date"))
     daily = (
         enriched.filter(F.col("route_name").isNotNull() & F.col("date_of_journey").isNotNull())
         .groupBy("route_name", "date_of_journey")
@@ -132,9 +142,7 @@ def forecast_revenue(enriched: DataFrame, days: int = 28) -> DataFrame:
         F.lit(0.0)
     )
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    # The latest journey date overall, with or without a route, is one value.
-    last = enriched.agg(F.max("date_of_journey")).first()[0]
-    fit = fit.withColumn("_last", F.lit(last).cast("date"))
+    fit = fit.withColumn("_last", F.lit(last_journey_date(enriched, as_of)).cast("date"))
     fit = (fit.select("route_name", "_first", "_last", "a", "b"))
     residuals = (
         daily.join(fit.select("route_name", "a", "b"), "route_name")

@@ -77,17 +77,17 @@ def constraint_reasons(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Silver rows with ``reject_reason``: the first broken rule, NULL for valid rows."""
     id_counts = (
         silver.filter(_c("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        .groupBy(fold(_c("transaction_id")).alias("_dup_id"))
         .agg(F.count(F.lit(1)).alias("_id_rows"))
         .filter(F.col("_id_rows") > 1)
-        .select(F.col("transaction_id").alias("_dup_id"), F.lit(True).alias("_dup"))
+        .select("_dup_id", F.lit(True).alias("_dup"))
     )
     names = lookup.select(fold(_c("station_name")).alias("_name")).distinct()
     names = (names.select("_name", F.lit(True).alias("_known")))
     origin = names.select(F.col("_name").alias("_o_name"), F.col("_known").alias("_o_known"))
     dest = names.select(F.col("_name").alias("_d_name"), F.col("_known").alias("_d_known"))
     flagged = (
-        silver.join(id_counts, silver["transaction_id"] == id_counts["_dup_id"], "left")
+        silver.join(id_counts, fold(silver["transaction_id"]) == id_counts["_dup_id"], "left")
         .join(origin, fold(silver["departure_station"]) == origin["_o_name"], "left")
         .join(dest, fold(silver["arrival_destination"]) == dest["_d_name"], "left")
     )

@@ -137,6 +137,45 @@ def check_group(silver: DataFrame, group: str, as_of: dt.date | str = DEFAULT_AS
     return flagged_rows(silver, CHECK_GROUPS[group](as_of))
 
 
+# Silver columns that an analyst needs to judge a failed check.
+EVIDENCE_COLUMNS = [
+    "transaction_id",
+    "date_of_purchase",
+    "time_of_purchase",
+    "date_of_journey",
+    "departure_station",
+    "arrival_destination",
+    "departure_time",
+    "arrival_time",
+    "actual_arrival_time",
+    "journey_status",
+    "reason_for_delay",
+    "refund_request",
+    "price",
+    "route_duration_minutes",
+    "route_duration_hours",
+    "actual_duration_minutes",
+    "delay_duration_minutes",
+    "compensation_factor",
+    "price_after_refund",
+    "expected_revenue",
+    "difference",
+]
+
+
+def dq_check_evidence(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Every failed row check with the row's tested values, its duration in hours and its expected revenue."""
+    checks = {name: cond for group in CHECK_GROUPS.values() for name, cond in group(as_of).items()}
+    failed = F.array_compact(F.array(*[F.when(_flag(cond), F.lit(name)) for name, cond in checks.items()]))
+    expected = _c("price") * (F.lit(1).cast("decimal(1,0)") - _c("compensation_factor"))
+    computed = {
+        "route_duration_hours": _c("route_duration_minutes") / 60,
+        "expected_revenue": F.round(expected, 2).cast("decimal(12,2)"),
+        "difference": F.round(F.abs(_c("price_after_refund") - expected), 2).cast("decimal(12,2)"),
+    }
+    return silver.select("*", F.explode(failed).alias("check_name")).withColumns(computed).select("check_name", *EVIDENCE_COLUMNS)
+
+
 def untrimmed_columns() -> list[str]:
     return [
         "transaction_id",

@@ -1,9 +1,9 @@
 -- over: silver_tickets, station_lookup
-WITH dup AS (SELECT transaction_id FROM silver_tickets WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+WITH dup AS (SELECT upper(rtrim(transaction_id, ' ')) AS k FROM silver_tickets WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
      names AS (SELECT DISTINCT upper(rtrim(station_name, ' ')) AS k FROM station_lookup)
 SELECT transaction_id, reason FROM (
   SELECT transaction_id,
-         CASE WHEN transaction_id IS NULL OR transaction_id IN (SELECT transaction_id FROM dup) THEN 'duplicate_id'
+         CASE WHEN transaction_id IS NULL OR upper(rtrim(transaction_id, ' ')) IN (SELECT k FROM dup) THEN 'duplicate_id'
               WHEN upper(rtrim(departure_station, ' ')) NOT IN (SELECT k FROM names)
                    OR upper(rtrim(arrival_destination, ' ')) NOT IN (SELECT k FROM names) THEN 'unknown_station'
               WHEN departure_time IS NULL OR arrival_time IS NULL THEN 'missing_schedule'

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.functions.text import fold
@@ -28,18 +28,21 @@ def read_station_codes(spark: SparkSession, path: str, file_format: str | None =
     return df.select(*[F.col(f.name).cast("string").alias(f.name) for f in STATION_SCHEMA.fields])
 
 
-def clean_station_lookup(stations: DataFrame) -> DataFrame:
-    """(code, station_name): double quotes removed, long names renamed.
+def clean_station_name(raw: Column) -> Column:
+    """The name without double quotes, long names in the short form of tickets.
 
-    Renames compare without regard to case or trailing spaces; all other
-    names and NULL stay as they are.  Repeated rows are kept.
+    Renames compare without regard to case or trailing spaces.
     """
-    name = F.regexp_replace(F.col("station_name"), '"', "")
-    renamed = None
+    name = F.regexp_replace(raw, '"', "")
+    renamed = F
     for long_name, short_name in STATION_RENAMES.items():
-        cond = fold(name) == F.lit(long_name.upper())
-        renamed = F.when(cond, F.lit(short_name)) if renamed is None else renamed.when(cond, F.lit(short_name))
+        renamed = renamed.when(fold(name) == F.lit(long_name.upper()), F.lit(short_name))
+    return renamed.otherwise(name)
+
+
+def clean_station_lookup(stations: DataFrame) -> DataFrame:
+    """(code, station_name): double quotes removed, long names renamed.  Repeated rows are kept."""
     return stations.select(
         F.regexp_replace(F.col("code"), '"', "").alias("code"),
-        renamed.otherwise(name).alias("station_name"),
+        clean_station_name(F.col("station_name")).alias("station_name"),
     )
