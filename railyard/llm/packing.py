@@ -24,6 +24,8 @@ from railyard.llm.words import buffers, hash_spans
 
 #: Token that ends every document.
 END = 0
+#: Characters encoded at once; new words are added to the known ones once for each such part.
+BUFFER = 1 << 20
 #: UTF-8 bytes that begin a character other than white space, whatever follows them.
 _WORD_START = np.ones(256, bool)
 _WORD_START[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -102,7 +104,9 @@ class WordEncoder:
         keys, example, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._keys) > self._limit:
             self._forget()
-        new = ~np.isin(keys, self._keys, assume_unique=True)
+        new = np.ones(len(keys), bool)
+        if len(self._keys):
+            new = self._keys[np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)] != keys
         example = example[new]
         # Latin, Greek and Cyrillic words after a space, and no special token anywhere near
         plain = (data[starts[example]] == 0x20) & (np.maximum.reduceat(data, starts)[example] < 0xD5)
@@ -139,7 +143,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Da
         def work(texts: list[str | None]) -> list[tuple]:
             return [
                 ([dict(zip(("piece", "start", "length", "ids_crc32"), piece, strict=True)) for piece in cut(np.append(ids, end), capacity)],)
-                for _, part in buffers(texts)
+                for _, part in buffers(texts, BUFFER)
                 for ids in encoder.encode(part)
             ]
 
