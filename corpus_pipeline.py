@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate class."""
-    classes = shingle_join.similar_documents(docs)
+    """Keep the document with the least id of each near-duplicate class: 5-word shingles, 80 percent in common."""
+    classes = shingle_join.similar_documents(docs, width=5, percent=80)
     copies = stored(classes.where("component_id != doc_id").select("doc_id"))
     likely = F.coalesce(likely_among(copies, "doc_id"), F.lit(False))
     # only documents that may be copies are shuffled for the join

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from railyard.llm import chat_format, decontamination, packing, personal_data, quality_rules, secret_scan, shingle_join
 from railyard.llm.components import connected_components
 
@@ -49,6 +50,14 @@ def test_join_links_like_brute_force(docs):
     assert shingle_join.similar_documents(docs.where("doc_id < 0")).count() == 0
 
 
+def test_corpus_keeps_no_copy_with_a_fifth_appended(spark):
+    more = [f"more{n}" for n in range(30)]
+    texts = [" ".join(WORDS), " ".join(WORDS + more[:13]), " ".join(WORDS[::-1]), " ".join(WORDS[::-1] + more)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.component_id for row in shingle_join.similar_documents(docs).collect()} == {0, 1, 2, 3}
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()) == [0, 2, 3]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges).collect()}
