@@ -75,20 +75,38 @@ def random_strings(count: int, seed: int = 7) -> list[str]:
     return ["".join(rng.choice(list(alphabets[i % 4]), int(rng.integers(20, 65)))) for i in range(count)]
 
 
+def made_identifiers(words: list[str], count: int, seed: int = 7) -> list[str]:
+    """Labelled samples of the ordinary class: names, paths and file names of 20 or more characters, of words and numbers."""
+    rng = np.random.default_rng(seed)
+    parts = sorted({word.lower() for word in words if word.isalpha() and len(word) < 20}) or ["name"]
+    found = []
+    for number in range(count):
+        style = (str.lower, str.capitalize, str.upper)[int(rng.integers(3))]
+        own = [str(rng.integers(10 ** int(rng.integers(1, 5))))]
+        while sum(map(len, own)) < 20:
+            own.append(style(parts[int(rng.integers(len(parts)))]))
+        own.append(own.pop(0)) if rng.integers(2) else own.insert(1, own.pop(0))
+        found.append(("_", "-", "/", "")[number % 4].join(own))
+    return found
+
+
 def train_secret_model(random: list[str], ordinary: list[str]) -> SecretModel:
     """Fit both Markov models from labelled samples.
 
-    The cut lies above 99.9 % of the ordinary samples that are long enough to
-    be judged, and at half the random samples' mean ratio at least.
+    Of the ordinary words, only those too short to be judged count, as longer
+    ones may be keys; identifiers made of them stand for the long ones.  The cut
+    lies above 99.9 % of further made identifiers, and at half the random
+    samples' mean ratio at least.
     """
-    model = SecretModel(_transitions(random) - _transitions(ordinary), 0.0)
-    high = [model.score(word) for word in ordinary if len(word) >= 20]
-    cut = max(0.5 * float(np.mean([model.score(word) for word in random])), float(np.quantile(high, 0.999)) if high else 0.0)
+    short = [word for word in ordinary if len(word) < 20]
+    model = SecretModel(_transitions(random) - _transitions(short + made_identifiers(short, 4000)), 0.0)
+    high = [model.score(word) for word in made_identifiers(short, 4000, seed=8)]
+    cut = max(0.5 * float(np.mean([model.score(word) for word in random])), float(np.quantile(high, 0.999)))
     return SecretModel(model.ratios, cut)
 
 
 def ordinary_words(texts: list[str]) -> list[str]:
-    """Words of the texts without what the known shapes cover: labelled samples of the ordinary class."""
+    """Words of the texts without what the known shapes cover; long ones may still be keys of other shapes."""
     found: list[str] = []
     for text in texts:
         spans = known_secrets(text)

@@ -32,6 +32,16 @@ def test_known_and_random_secrets():
     assert secret_scan.find_secrets("", model) == secret_scan.find_secrets("internationalization_of_names", model) == []
 
 
+def test_keys_in_the_training_corpus_are_found():
+    # Made-up keys, as if the sampled documents held them.
+    keys = [key for key in secret_scan.random_strings(80, seed=5) if not secret_scan.known_secrets(key)]
+    corpus = ["the station opens at seven and the last train to London leaves before midnight"] * 50
+    model = secret_scan.train_secret_model(secret_scan.random_strings(4000), secret_scan.ordinary_words(corpus + keys))
+    found = [secret_scan.find_secrets(key, model) for key in keys]
+    assert len(keys) > 50 and sum(map(bool, found)) >= 0.95 * len(keys)
+    assert secret_scan.find_secrets("stations/2024/london-midnight-train-7", model) == []
+
+
 def test_personal_data_equals_patterns():
     def brute(text):
         digits = lambda found: re.sub("[^0-9]", "", found)
