@@ -23,12 +23,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate class: 5-word shingles, 80 percent in common."""
-    classes = shingle_join.similar_documents(docs, width=5, percent=80)
-    copies = stored(classes.where("component_id != doc_id").select("doc_id"))
+    """Keep the document with the least id of each near-duplicate class: 5-word shingles, 80 percent in common.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    classes = stored(shingle_join.similar_documents(docs, width=5, percent=80).select("doc_id", "component_id"))
+    copies = stored(classes.where("component_id != doc_id").select("doc_id").distinct())
     likely = F.coalesce(likely_among(copies, "doc_id"), F.lit(False))
     # only documents that may be copies are shuffled for the join
-    return docs.where(~likely).union(docs.where(likely).join(copies, "doc_id", "left_anti").select(docs.columns))
+    kept = docs.where(~likely).union(docs.where(likely).join(copies, "doc_id", "left_anti").select(docs.columns))
+    repeated = classes.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1")
+    return shingle_join.without_repeats(kept, stored(repeated.select("doc_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ def test_corpus_keeps_no_copy_with_a_fifth_appended(spark):
     assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()) == [0, 2, 3]
 
 
+def test_repeated_rows_are_one_document(spark):
+    near, other = " ".join(WORDS), " ".join(WORDS[::-1])
+    rows = [(1, near)] * 3 + [(2, near)] * 3 + [(3, near + " end")] * 2 + [(4, other)] * 2 + [(5, None)] * 2 + [(6, "one two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((row.doc_id, row.component_id) for row in shingle_join.similar_documents(docs).collect())
+    assert found == {(1, 1): 3, (2, 1): 3, (3, 1): 2, (4, 4): 2, (5, 5): 2, (6, 6): 1}
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()) == [1, 4, 5, 6]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges).collect()}
