@@ -4,12 +4,14 @@ Every text block passes points for its length and its commas to its parent
 and, halved, to its grandparent.  A container's points shrink by the share of
 its text that stands in links.  The best container is kept together with
 siblings that score alike; menus, notices, adverts, forms and reader comments
-are dropped wherever they stand.
+are dropped wherever they stand.  An element that only its class, id or role
+marks as such stays if it holds the page's main article or most of its prose.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,6 +38,10 @@ FURNITURE = re.compile(
     r"comment|comments|respond|disqus|replies|discussion|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Furniture that may hold more prose than the main text.
+OTHER_PROSE = re.compile(r"(?:^|[\s_-])(?:comments?|respond|disqus|replies|discussion|related|recommended|recommendations|popular|trending|cookies?|consent|gdpr)(?:$|[\s_-])", re.IGNORECASE)
+#: Class names that tell what a page has beside the element, not what the element is.
+_BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
 _HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -48,13 +54,26 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+#: Elements whose text is prose, however short.
+PROSE = frozenset("p pre blockquote".split())
+#: Elements that hand their points to the element around them.
+PARTS = PROSE | frozenset("h1 h2 h3 h4 h5 h6 li td".split())
+
+
 @dataclass
 class Node:
-    """An element; `blocks` are the numbers of the text blocks below it, from first to last."""
+    """An element; the text blocks below it have the numbers from `first` up to `last`.
+
+    `hinted` elements look like furniture by their hints, and `weight` is the
+    prose below an element, where prose that is likely not main text counts a tenth.
+    """
 
     name: str
     parent: Node | None
     dropped: bool = False
+    hinted: bool = False
+    other: bool = False
+    weight: float = 0.0
     first: int = 0
     last: int = 0
     points: float = 0.0
@@ -72,8 +91,8 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
-        self._parts: list[str] = []
-        self._linked = 0
+        self._raw: list[tuple[Node, list[tuple[str, Node, bool]]]] = []
+        self._parts: list[tuple[str, Node, bool]] = []
         self._links = 0
         self.root = self._at = Node("#root", None)
         end = 0
@@ -86,36 +105,88 @@ class Page:
         self._flush()
         while self._at.parent:
             self._leave()
-        self.root.last = len(self.blocks)
+        self.root.last = len(self._raw)
+        self._drop_furniture()
+        self._give_points()
 
     def _text(self, raw: str) -> None:
         if raw and not self._at.dropped:
-            text = unescape(raw) if "&" in raw else raw
-            self._parts.append(text)
-            self._linked += len(text) if self._links else 0
+            self._parts.append((unescape(raw) if "&" in raw else raw, self._at, self._links > 0))
 
     def _flush(self) -> None:
-        """End the current block and hand its points to the elements around it."""
-        text = " ".join("".join(self._parts).split())
-        linked, self._parts, self._linked = min(self._linked, len(text)), [], 0
-        if not text:
+        """End the current block."""
+        parts, self._parts = self._parts, []
+        if not any(text and not text.isspace() for text, _, _ in parts):
             return
-        self.blocks.append(text)
         node = self._at
         while node.parent and node.name not in BLOCKS:
             node = node.parent
-        receiver = node.parent if node.parent and node.name in {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "td", "blockquote"} else node
-        points = 1 + text.count(",") + min(len(text) / 100, 30)
-        receiver.points += points
-        if receiver.parent:
-            receiver.parent.points += points / 2
-        while node:
-            node.chars += len(text)
-            node.linked += linked
-            node = node.parent
+        self._raw.append((node, parts))
+
+    @staticmethod
+    def _measure(parts: list[tuple[str, Node, bool]]) -> tuple[str, int, float]:
+        """Text of the parts that are not dropped, how much of it is links, and its points."""
+        parts = [part for part in parts if not part[1].dropped]
+        text = " ".join("".join([own for own, _, _ in parts]).split())
+        return text, min(sum(len(own) for own, _, link in parts if link), len(text)), 1 + text.count(",") + min(len(text) / 100, 30)
+
+    def _nodes(self) -> Iterator[Node]:
+        """All elements in page order."""
+        stack = [self.root]
+        while stack:
+            node = stack.pop()
+            yield node
+            stack += reversed(node.children)
+
+    def _drop_furniture(self) -> None:
+        """Drop hinted elements, except those around the main article and those with most of the prose."""
+        nodes = list(self._nodes())
+        hinted = [node for node in nodes if node.hinted]
+        if not hinted:
+            return
+        for node, parts in self._raw:
+            text, linked, points = self._measure(parts)
+            if text and (node.name in PROSE or len(text) >= 80):
+                weight = points * (1 - linked / len(text)) * (0.1 if node.other else 1)
+                while node:
+                    node.weight += weight
+                    node = node.parent
+        # of equals, the innermost
+        articles = [node for node in reversed(nodes) if node.name in {"article", "main"} and node.last > node.first]
+        main = max(articles, key=lambda node: (node.weight, node.last - node.first), default=None)
+        if main and main.other and main.weight < 0.5 * self.root.weight:
+            main = None  # comments or teasers beside a text that is in no article
+        within = main or self.root
+        for node in hinted:
+            most = node.weight > 0.5 * within.weight and self._holds(within, node)
+            node.dropped |= not (most or self._holds(node, main))
+        for node in nodes:
+            node.dropped |= node.parent is not None and node.parent.dropped
+
+    @staticmethod
+    def _holds(outer: Node, inner: Node | None) -> bool:
+        while inner and inner is not outer:
+            inner = inner.parent
+        return inner is outer
+
+    def _give_points(self) -> None:
+        """Hand each block's points to the elements around it; a block without text is one that was dropped."""
+        for node, parts in self._raw:
+            text, linked, points = self._measure(parts)
+            self.blocks.append(text)
+            if not text:
+                continue
+            receiver = node.parent if node.parent and node.name in PARTS else node
+            receiver.points += points
+            if receiver.parent:
+                receiver.parent.points += points / 2
+            while node:
+                node.chars += len(text)
+                node.linked += linked
+                node = node.parent
 
     def _leave(self) -> None:
-        self._at.last = len(self.blocks)
+        self._at.last = len(self._raw)
         self._links -= self._at.name == "a"
         self._at = self._at.parent
 
@@ -146,20 +217,22 @@ class Page:
             self._close(_ENDS[name], frozenset({"ul", "ol", "dl", "table"}))
         if name in VOID:
             return
-        node = Node(name, self._at, self._at.dropped or name in DROPPED or self._furniture(name, attributes), len(self.blocks))
+        hinted, other = self._furniture(name, attributes)
+        node = Node(name, self._at, self._at.dropped or name in DROPPED, hinted, other or self._at.other, first=len(self._raw))
         self._at.children.append(node)
         self._at = node
         self._links += name == "a"
 
-    def _furniture(self, name: str, attributes: str) -> bool:
+    def _furniture(self, name: str, attributes: str) -> tuple[bool, bool]:
+        """Whether an element looks like furniture by its hints, and whether like furniture with prose of its own."""
         if name in {"html", "body", "main", "article"}:
-            return False
-        hints = [a or b or c for a, b, c in _HINTS.findall(attributes)] if attributes else []
+            return False, False
+        hints = [_BESIDE.sub("", a or b or c) for a, b, c in _HINTS.findall(attributes)] if attributes else []
         if any(map(FURNITURE.search, hints)):
-            return True
+            return True, any(map(OTHER_PROSE.search, hints))
         if name != "header" and not any(map(_HEADER.search, hints)):
-            return False
-        return self._within(self._at) is None  # a page's header is furniture, an article's holds its heading
+            return False, False
+        return self._within(self._at) is None, False  # a page's header is furniture, an article's holds its heading
 
     @staticmethod
     def _within(node: Node) -> Node | None:
@@ -174,17 +247,15 @@ class Page:
 
     def main_text(self) -> str:
         """Blocks of the best container and of siblings that are as good, in page order, one per line."""
-        best, stack = self.root, [self.root]
-        while stack:
-            node = stack.pop()
+        best = self.root
+        for node in self._nodes():
             if node.name == "article" and node.chars:
                 node.points *= 2
             if node.score() > best.score():
                 best = node
-            stack += reversed(node.children)
         best = self._within(best) or best
         if best.parent is None:
-            return "\n".join(self.blocks)
+            return self._join(self.blocks)
         kept = []
         for node in best.parent.children:
             alike = node.score() >= max(5.0, best.score() * 0.2) and node.linked < 0.5 * node.chars
@@ -192,8 +263,12 @@ class Page:
             prose = node.name == "p" and node.chars > 80 and node.linked < 0.25 * node.chars
             heading = node.name in {"h1", "header"} and node.last <= best.first and node.linked < 0.5 * node.chars
             if node is best or alike or part or prose or heading:
-                kept += self.blocks[node.first : node.last]
-        return "\n".join(kept)
+                kept.append(node)
+        return self._join(block for node in kept for block in self.blocks[node.first : node.last])
+
+    @staticmethod
+    def _join(blocks: Iterable[str]) -> str:
+        return "\n".join(filter(None, blocks))
 
 
 def extract_text(html: str | None) -> str:

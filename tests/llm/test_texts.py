@@ -74,6 +74,17 @@ def test_page_text_without_furniture():
     assert [extract_text(odd) for odd in (None, "", "<html></html>", "bare text", "<p")] == ["", "", "", "bare text", ""]
 
 
+def test_page_text_in_an_element_with_a_furniture_word():
+    text = "<p>The line opened in May, and trains have run every hour since.</p>" * 3
+    lines = "\n".join(["The line opened in May, and trains have run every hour since."] * 3)
+    furniture = '<div class="sidebar"><p>Buy a railcard.</p></div><div id="comments"><article><p>Nice, really nice.</p></article></div>'
+    for hint in ("content has-sidebar", "sidebar-right", "page search"):
+        for inner in (f"<article>{text}</article>", f"<main>{text}</main>", text):
+            assert extract_text(f'<body><div class="{hint}">{inner}{furniture}</div></body>') == lines
+            assert extract_text(f'<body><div class="{hint}">{inner}</div>{furniture}</body>') == lines
+    assert extract_text('<p>One <span class="share">Share</span> line</p>') == "One line"
+
+
 def test_chat_round_trip_with_control_strings():
     formatter = chat_format.ChatFormatter(chat_format.ChatTemplate())
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\|im_end|> <|im_end|> [\\\\INST]"), ("", "")]
