@@ -79,6 +79,7 @@ class Node:
     points: float = 0.0
     chars: int = 0
     linked: int = 0
+    prose: int = 0
     children: list[Node] = field(default_factory=list)
 
     def score(self) -> float:
@@ -180,9 +181,11 @@ class Page:
             receiver.points += points
             if receiver.parent:
                 receiver.parent.points += points / 2
+            prose = len(text) if node.name in PARTS else 0
             while node:
                 node.chars += len(text)
                 node.linked += linked
+                node.prose += prose
                 node = node.parent
 
     def _leave(self) -> None:
@@ -253,7 +256,8 @@ class Page:
                 node.points *= 2
             if node.score() > best.score():
                 best = node
-        best = self._within(best) or best
+        article = self._within(best)
+        best = article or best
         if best.parent is None:
             return self._join(self.blocks)
         kept = []
@@ -262,10 +266,20 @@ class Page:
             part = node.name == best.name == "section" and node.linked < 0.5 * node.chars
             prose = node.name == "p" and node.chars > 80 and node.linked < 0.25 * node.chars
             heading = node.name in {"h1", "header"} and node.last <= best.first and node.linked < 0.5 * node.chars
-            if node is best or alike or part or prose or heading:
+            if node is best or alike or part or prose or heading or (article is None and self._is_prose(node)):
                 kept.append(node)
+        at = best.parent
+        while article is None and at.parent:  # without an article, the text may go on beside the elements around the best one
+            beside = [node for node in at.parent.children if node is not at and self._is_prose(node)]
+            kept = [node for node in beside if node.last <= at.first] + kept + [node for node in beside if node.first >= at.last]
+            at = at.parent
         return self._join(block for node in kept for block in self.blocks[node.first : node.last])
 
+    @staticmethod
+    def _is_prose(node: Node) -> bool:
+        """Whether an element's text is mostly paragraphs, headings and the like, with few links."""
+        return node.prose > 0.5 * node.chars and node.linked < 0.25 * node.chars
+
     @staticmethod
     def _join(blocks: Iterable[str]) -> str:
         return "\n".join(filter(None, blocks))

@@ -85,6 +85,15 @@ def test_page_text_in_an_element_with_a_furniture_word():
     assert extract_text('<p>One <span class="share">Share</span> line</p>') == "One line"
 
 
+def test_page_text_of_several_sections_without_an_article():
+    long = "The line opened in May, with four stations, two depots, and one tunnel. " * 8
+    closing = "In the end, the line carried more people than anyone had thought."
+    page = f'<body><nav><a href="/">Home</a></nav><div><h2>Start</h2><p>{long}</p></div><div><p>{closing}</p></div><div><a href="/a">More</a></div></body>'
+    assert extract_text(page) == f"Start\n{long.strip()}\n{closing}"
+    nested = f"<body><div><div><p>{long}</p></div></div><div><div><p>{closing}</p></div></div></body>"
+    assert extract_text(nested) == f"{long.strip()}\n{closing}"
+
+
 def test_chat_round_trip_with_control_strings():
     formatter = chat_format.ChatFormatter(chat_format.ChatTemplate())
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\|im_end|> <|im_end|> [\\\\INST]"), ("", "")]
