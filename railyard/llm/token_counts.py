@@ -31,6 +31,8 @@ FREQUENT = 1 << 16
 SAMPLE_ROWS, SAMPLE_ENTRIES = 1000, 500
 #: Lengths that a worker remembers besides; it then starts anew.
 REMEMBERED = 200_000
+#: Pre-tokens that are looked up before the unknown ones among them are encoded together.
+WAITING = 1 << 18
 #: Characters of a long text that are split at once.
 STRETCH = 1 << 20
 
@@ -67,27 +69,39 @@ class TokenCounter:
         """Number of tokens of each text, by the tokenizer itself."""
         return [len(found.ids) for found in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _count_plain(self, text: str) -> int:
-        total = 0
-        for part in stretches(text):
-            pieces = PRE_TOKEN.findall(part)
-            known = list(map(self._frequent.get, pieces))
-            rest = [piece for piece, size in zip(pieces, known, strict=True) if size is None]
-            if len(self._met) > self._remembered:
-                self._met = {}
-            new = list({piece for piece in rest if piece not in self._met})
-            self._met.update(zip(new, self.encode_lengths(new), strict=True))
-            total += sum(filter(None, known)) + sum(map(self._met.__getitem__, rest))
-        return total
-
-    def count(self, text: str | None) -> int:
-        """Number of tokens of a text, 0 for a missing one; a special token's text counts as that one token."""
-        if not text:
-            return 0
-        if not text.isascii() and UNLIKE.search(text):
-            return self.encode_lengths([text])[0]
-        parts = self._special.split(text)
-        return len(parts) - 1 + sum(map(self._count_plain, filter(None, parts)))
+    def _settle(self, totals: list[int], waiting: list[tuple[int, list[str]]]) -> None:
+        """Encode the pre-tokens that are new among those that wait, and add the lengths of all that wait to their texts."""
+        if len(self._met) > self._remembered:
+            self._met = {}
+        new = list({piece for _, pieces in waiting for piece in pieces if piece not in self._met})
+        self._met.update(zip(new, self.encode_lengths(new), strict=True))
+        for number, pieces in waiting:
+            totals[number] += sum(map(self._met.__getitem__, pieces))
+        waiting.clear()
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Number of tokens of each text, 0 for a missing one; a special token's text counts as that one token."""
+        totals = [0] * len(texts)
+        waiting: list[tuple[int, list[str]]] = []
+        held = 0
+        for number, text in enumerate(texts):
+            if text and not text.isascii() and UNLIKE.search(text):
+                totals[number] = self.encode_lengths([text])[0]
+                continue
+            parts = self._special.split(text or "")
+            totals[number] = len(parts) - 1
+            for part in parts:
+                for stretch in stretches(part):
+                    pieces = PRE_TOKEN.findall(stretch)
+                    known = list(map(self._frequent.get, pieces))
+                    totals[number] += sum(filter(None, known))
+                    waiting.append((number, [piece for piece, size in zip(pieces, known, strict=True) if size is None]))
+                    held += len(pieces)
+                    if held > WAITING:
+                        self._settle(totals, waiting)
+                        held = 0
+        self._settle(totals, waiting)
+        return totals
 
 
 def frequent_lengths(documents: DataFrame, path: str, column: str = "text", size: int = FREQUENT) -> dict[str, int]:
@@ -124,7 +138,7 @@ def count_tokens(documents: DataFrame, path: str, column: str = "text", limit: i
 
     def start():
         counter = TokenCounter(path, shared.value)
-        return lambda texts: [(counter.count(text),) for text in texts]
+        return lambda texts: [(size,) for size in counter.count(texts)]
 
     counted = annotate(documents, column, "n_tokens long", start)
     return add_columns(counted, {"n_bytes": F.coalesce(F.octet_length(column), F.lit(0)).cast("long"), "n_tokens": F.col("n_tokens"), "over_limit": F.col("n_tokens") > limit})

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from railyard.llm import token_counts
 from railyard.llm.packing import default_tokenizer
 from railyard.llm.token_counts import TokenCounter, count_tokens, stretches
 
@@ -16,12 +17,13 @@ def exact():
     return lambda text: counter.encode_lengths([text or ""])[0]
 
 
-def test_counts_equal_the_tokenizer(exact):
+def test_counts_equal_the_tokenizer(exact, monkeypatch):
     chance = random.Random(3)
     parts = ["'s", "'", "ll", " ", "  ", "\n", "\t", "a", "Zug", "é", "7", "42", "...", "<|endoftext|>", "<|", "漢", " ", "🚂", " ", "'re", "_", "́"]
     counter = TokenCounter(default_tokenizer(), {" a": 1, "Zug": exact("Zug")}, remembered=50)
-    for text in TEXTS + ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(5000)]:
-        assert counter.count(text) == exact(text), text
+    monkeypatch.setattr(token_counts, "WAITING", 40)
+    texts = TEXTS + ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(5000)]
+    assert counter.count(texts) == list(map(exact, texts))
 
 
 def test_long_texts_are_cut_between_pre_tokens(exact):
