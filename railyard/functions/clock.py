@@ -33,20 +33,21 @@ def parse_clock_strict(text: Column) -> Column:
     return F.when(text.rlike(STRICT_CLOCK), seconds).cast("int")
 
 
-def parse_clock_lenient(text: Column) -> Column:
-    """Seconds since midnight for ``H:mm``/``HH:mm`` with optional ``:ss``, else NULL."""
-    parts = F.split(text, ":")
-    seconds = (
-        parts.getItem(0).cast("int") * 3600
-        + parts.getItem(1).cast("int") * 60
-        + F.coalesce(F.get(parts, 2).cast("int"), F.lit(0))
-    )
-    return F.when(text.rlike(LENIENT_CLOCK), seconds).cast("int")
+def clock_digits(text: Column) -> Column:
+    """The number hhmmss for ``H:mm``/``HH:mm`` text with optional ``:ss``, else NULL."""
+    digits = F.replace(text, F.lit(":"), F.lit("")).cast("int")
+    return F.when(text.rlike(LENIENT_CLOCK), digits * F.when(F.length(text) < 6, 100).otherwise(1))
+
+
+def digits_to_seconds(digits: Column) -> Column:
+    """Seconds since midnight for a number hhmmss; let it be a finished column, as it is used three times."""
+    # 10000 h + 100 m + s, less 40 (100 h + m) and 2400 h.
+    return (digits - 40 * F.floor(digits / 100) - 2400 * F.floor(digits / 10000)).cast("int")
 
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd``, else NULL."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def format_clock(seconds: Column) -> Column:

@@ -17,7 +17,7 @@ from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
 from railyard.sources.stations import clean_station_lookup, read_station_codes
-from railyard.sources.store import RULES_VERSION, TableStore, ensure_checkpoint_dir, is_folder
+from railyard.sources.store import RULES_VERSION, TableStore, ensure_checkpoint_dir, input_version, is_folder
 from railyard.sources.tickets import accepted_rows, read_ticket_sales, typed_for_storage
 from railyard.streaming import daily_sales as stream_sales
 from railyard.streaming import ingest
@@ -51,11 +51,11 @@ def discount_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row cleaned and enriched, with its validity flag; stored once per
-    version of the input file and code."""
+    version of the input file and rules."""
     return TableStore(spark, data_dir).derived(
         "enriched_candidates",
         lambda: analysis.enriched_candidates(raw_tickets(spark, data_dir)),
-        [ticket_sales_path(data_dir)],
+        input_version(spark, ticket_sales_path(data_dir)),
     )
 
 
@@ -171,11 +171,9 @@ def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket rows typed once per version of the input file and code, with the
+    """Ticket rows typed once per version of the input file and rules, with the
     first failing column of each rejected line."""
-    return TableStore(spark, data_dir).derived(
-        "typed_tickets", lambda: typed_for_storage(raw_tickets(spark, data_dir)), [ticket_sales_path(data_dir)]
-    )
+    return layer_build(spark, data_dir).table("load_bronze_tickets")
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,20 +196,27 @@ def dq_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- warehouse side
 
 def layer_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = warehouse.DEFAULT_AS_OF) -> LayerBuild:
-    """The warehouse layers of ``data_dir``; with the default reference date the
-    silver step reuses the stored silver version."""
-    stored = (lambda: silver(spark, data_dir)) if str(as_of) == str(warehouse.DEFAULT_AS_OF) else None
+    """The stored warehouse tables of ``data_dir``."""
     return LayerBuild(
-        TableStore(spark, data_dir), lambda: typed_tickets(spark, data_dir), raw_stations(spark, data_dir), as_of, stored
+        TableStore(spark, data_dir),
+        lambda: typed_for_storage(raw_tickets(spark, data_dir)),
+        raw_stations(spark, data_dir),
+        as_of,
+        input_version(spark, ticket_sales_path(data_dir)),
+        input_version(spark, station_codes_path(data_dir)),
     )
 
 
 def load_bronze_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).bronze()
+    """Type the sales file into a new bronze table; lines that don't fit go to quarantine."""
+    build = layer_build(spark, data_dir)
+    typed = build.refresh("load_bronze_tickets")
+    build.refresh("bronze_quarantine")
+    return accepted_rows(typed)
 
 
 def load_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).lookup()
+    return layer_build(spark, data_dir).refresh("load_station_lookup")
 
 
 def profile_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,20 +241,12 @@ def silver_punctuality_measures(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def build_silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).silver()
+    return layer_build(spark, data_dir).refresh("build_silver_tickets")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as the checks read it: derived from the raw inputs once per version
-    of the input files and code, and read back from storage."""
-
-    def build() -> DataFrame:
-        lookup = clean_station_lookup(raw_stations(spark, data_dir))
-        return warehouse.build_silver(bronze(spark, data_dir), lookup)
-
-    return TableStore(spark, data_dir).derived(
-        "silver_tickets", build, [ticket_sales_path(data_dir), station_codes_path(data_dir)]
-    )
+    """The stored silver table of the current input files, built first if there is none."""
+    return layer_build(spark, data_dir).table("build_silver_tickets")
 
 
 def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -259,30 +256,32 @@ def sample_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def enforce_3nf_constraints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Split silver, store both parts and return the rejected rows; with ``strict``, any rejected row is an error."""
-    rejected = layer_build(spark, data_dir).rejected()
+    build = layer_build(spark, data_dir)
+    build.refresh("enforce_3nf_constraints")
+    rejected = build.refresh("silver_rejected")
     if strict and not rejected.isEmpty():
         raise ValueError("some silver rows break the rules of the normalised tables; see the stored rejected rows")
     return rejected
 
 
 def nf_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).routes()
+    return layer_build(spark, data_dir).refresh("nf_routes")
 
 
 def nf_route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).schedule()
+    return layer_build(spark, data_dir).refresh("nf_route_schedule")
 
 
 def nf_journey_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).statuses()
+    return layer_build(spark, data_dir).refresh("nf_journey_status")
 
 
 def nf_journey_instance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).instances()
+    return layer_build(spark, data_dir).refresh("nf_journey_instance")
 
 
 def nf_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layer_build(spark, data_dir).transactions()
+    return layer_build(spark, data_dir).refresh("nf_transactions")
 
 
 def load_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:

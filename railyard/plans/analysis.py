@@ -249,8 +249,13 @@ def enrich_tickets(clean: DataFrame) -> DataFrame:
 
 
 def enriched_candidates(raw: DataFrame) -> DataFrame:
-    """Enriched features for every raw row, with the ``_keep`` flag."""
-    return enrich_tickets(clean_candidates(raw))
+    """Enriched features for every raw row, with the ``_keep`` flag.
+
+    Listeners get the numbers of all and of valid rows as ``cleaned_tickets``.
+    Counting them here also keeps cleaning and features in two generated
+    methods; a single one would be too long for the JVM to compile."""
+    counts = F.count(F.lit(1)).alias("rows"), F.count_if(F.col(KEEP)).alias("valid_rows")
+    return enrich_tickets(clean_candidates(raw).observe("cleaned_tickets", *counts))
 
 
 def enriched_from_raw(raw: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ valid rows:
 * journey instance- one row per (trip, status, date, outcome measures)
 * transactions    - one row per valid sale, pointing at its instance
 
-Surrogate keys are dense 1..n from ``dense_keys``.  Lookup-sized tables
-(routes, schedule, statuses) are joined by broadcast after a size check; the
-instance table grows with the data, so transactions join it by shuffle on the
-full nine-column outcome key (NULL-safe), and adaptive execution splits a
-skewed hot instance.
+Surrogate keys are dense 1..n from ``dense_keys``.  The first three tables come
+from the *journey kinds*, the distinct combinations of route, timetable and
+status in the valid rows, which are few.  Valid rows are joined to the kinds
+once, for both of the last two tables.  The instance table grows with the data,
+so transactions join it by shuffle on the whole outcome (NULL-safe), and
+adaptive execution splits a skewed hot instance.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.text import fold
 from railyard.operators.keys import dense_keys
+from railyard.operators.suspects import mark_suspects
 
 # Longest text each normalised column holds.
 TEXT_LIMITS = {
@@ -73,30 +75,47 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def constraint_reasons(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Silver rows with ``reject_reason``: the first broken rule, NULL for valid rows."""
-    id_counts = (
+def duplicate_ids(silver: DataFrame) -> DataFrame:
+    """Folded ids that several silver rows share, as ``dup_id``."""
+    return (
         silver.filter(_c("transaction_id").isNotNull())
-        .groupBy(fold(_c("transaction_id")).alias("_dup_id"))
+        .groupBy(fold(_c("transaction_id")).alias("dup_id"))
         .agg(F.count(F.lit(1)).alias("_id_rows"))
         .filter(F.col("_id_rows") > 1)
-        .select("_dup_id", F.lit(True).alias("_dup"))
+        .select("dup_id")
     )
+
+
+def _with_duplicates(silver: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Silver rows with ``_dup``, whether their id is among the duplicates.
+
+    Few ids occur twice, so a bitmap of them settles nearly all rows where they
+    are; only the rows that it can't settle are joined."""
+    marked = mark_suspects(silver, fold(_c("transaction_id")), duplicates, "dup_id", "_suspect")
+    settled = marked.filter(~_c("_suspect")).withColumn("_dup", F.lit(False))
+    suspects = marked.filter(_c("_suspect"))
+    joined = suspects.join(duplicates, fold(suspects["transaction_id"]) == duplicates["dup_id"], "left")
+    return settled.unionByName(joined.withColumn("_dup", _c("dup_id").isNotNull()).drop("dup_id")).drop("_suspect")
+
+
+def constraint_reasons(silver: DataFrame, lookup: DataFrame, duplicates: DataFrame | None = None) -> DataFrame:
+    """Silver rows with ``reject_reason``: the first broken rule, NULL for valid rows.
+
+    ``duplicates`` are the ``duplicate_ids`` of silver, if they are stored already."""
     names = lookup.select(fold(_c("station_name")).alias("_name")).distinct()
     names = (names.select("_name", F.lit(True).alias("_known")))
     origin = names.select(F.col("_name").alias("_o_name"), F.col("_known").alias("_o_known"))
     dest = names.select(F.col("_name").alias("_d_name"), F.col("_known").alias("_d_known"))
-    flagged = (
-        silver.join(id_counts, fold(silver["transaction_id"]) == id_counts["_dup_id"], "left")
-        .join(origin, fold(silver["departure_station"]) == origin["_o_name"], "left")
-        .join(dest, fold(silver["arrival_destination"]) == dest["_d_name"], "left")
+    rows = _with_duplicates(silver, duplicate_ids(silver) if duplicates is None else duplicates)
+    flagged = rows.join(origin, fold(rows["departure_station"]) == origin["_o_name"], "left").join(
+        dest, fold(rows["arrival_destination"]) == dest["_d_name"], "left"
     )
     too_long = None
     for column, limit in TEXT_LIMITS.items():
         cond = F.coalesce(F.length(_c(column)) > limit, F.lit(False))
         too_long = cond if too_long is None else too_long | cond
     reason = (
-        F.when(_c("transaction_id").isNull() | F.coalesce(_c("_dup"), F.lit(False)), F.lit("duplicate_id"))
+        F.when(_c("transaction_id").isNull() | _c("_dup"), F.lit("duplicate_id"))
         .when(_c("_o_known").isNull() | _c("_d_known").isNull(), F.lit("unknown_station"))
         .when(_c("departure_time").isNull() | _c("arrival_time").isNull(), F.lit("missing_schedule"))
         .when(_c("journey_status").isNull(), F.lit("missing_status"))
@@ -122,11 +141,27 @@ def split_constraints(silver: DataFrame, lookup: DataFrame) -> tuple[DataFrame,
     return valid_rows(tagged), rejected_rows(tagged)
 
 
+# What tells journey kinds apart, and the folded text that stands for it.
+KIND_TEXTS = {"_o": "departure_station", "_d": "arrival_destination", "_s": "journey_status", "_r": "reason_for_delay"}
+KIND_TIMES = ["departure_time", "arrival_time"]
+
+
+def journey_kinds(valid: DataFrame) -> DataFrame:
+    """Distinct route, timetable and status combinations of the valid rows.
+
+    Each text has its smallest spelling.  Routes, schedule and statuses are the
+    same, whether they are built from the valid rows or from their kinds."""
+    shown = [*KIND_TEXTS.values(), "journey_time_day_part", "route_duration_minutes"]
+    keys = [fold(_c(text)).alias(key) for key, text in KIND_TEXTS.items()]
+    return valid.groupBy(*keys, *KIND_TIMES).agg(*[F.min(c).alias(c) for c in shown])
+
+
 def _route_keys(df: DataFrame) -> list[Column]:
     return [fold(_c("departure_station")).alias("_o"), fold(_c("arrival_destination")).alias("_d")]
 
 
 def nf_routes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Routes of the valid rows, or of their journey kinds."""
     pairs = valid.groupBy(*_route_keys(valid)).agg(
         F.min("departure_station").alias("departure_station"), F.min("arrival_destination").alias("arrival_destination")
     )
@@ -189,7 +224,7 @@ def nf_journey_status(valid: DataFrame) -> DataFrame:
 
 
 def with_outcome_keys(valid: DataFrame, routes: DataFrame, schedule: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Valid silver rows with their trip and status ids (both small, broadcast)."""
+    """Valid silver rows, or their journey kinds, with their trip and status ids."""
     routed = with_route_id(valid, routes)
     trips = (
         schedule.select(
@@ -218,6 +253,21 @@ def with_outcome_keys(valid: DataFrame, routes: DataFrame, schedule: DataFrame,
     ).drop("_ss", "_sr")
 
 
+def keyed_tickets(valid: DataFrame, keyed_kinds: DataFrame) -> DataFrame:
+    """What the last two tables need of each valid row, with the ids of its journey kind.
+
+    One join finds both ids, as ``keyed_kinds`` are the few journey kinds with their ids."""
+    ids = keyed_kinds.select(*[_c(c).alias(f"_k{c}") for c in [*KIND_TEXTS, *KIND_TIMES]], "trip_id", "journey_status_id")
+    cond = None
+    for key, text in KIND_TEXTS.items():
+        test = fold(valid[text]).eqNullSafe(ids[f"_k{key}"]) if text == "reason_for_delay" else fold(valid[text]) == ids[f"_k{key}"]
+        cond = test if cond is None else cond & test
+    for c in KIND_TIMES:
+        cond = cond & (valid[c] == ids[f"_k{c}"])
+    own = [c for c in TRANSACTION_COLUMNS if c != "journey_instance_id"]
+    return valid.join(ids, cond, "inner").select(*own, *INSTANCE_KEY)
+
+
 def nf_journey_instance(keyed_rows: DataFrame) -> DataFrame:
     instances = keyed_rows.select(*INSTANCE_KEY).distinct()
     keyed = dense_keys(instances, INSTANCE_KEY, "journey_instance_id")

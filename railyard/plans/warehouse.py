@@ -335,15 +335,15 @@ def silver_punctuality_measures(bronze: DataFrame, wrap_midnight: bool = False)
 def build_silver(
     bronze: DataFrame, lookup: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, wrap_midnight: bool = False
 ) -> DataFrame:
-    """The silver table: one projection over kept bronze rows and their station codes.
+    """The silver table: kept bronze rows with their station codes, measures and standard labels.
 
     ``wrap_midnight`` switches the punctuality measures and the revenue after
-    refund to clock-distance delays (see ``punctuality_columns``)."""
+    refund to clock-distance delays (see ``punctuality_columns``).  Listeners
+    get the number of rows as ``silver_tickets``; counting them half-way also
+    keeps the generated methods short enough for the JVM to compile."""
     coded = with_station_codes(kept_bronze(bronze), lookup)
-    cols = {
-        **standard_field_columns(as_of),
-        **outcome_label_columns(),
-        **route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"), wrap_midnight),
-        **punctuality_columns(wrap_midnight),
-    }
-    return coded.select(*[cols[c].alias(c) for c in SILVER_COLUMNS])
+    measures = {**route_revenue_columns(F.col("_origin_code"), F.col("_dest_code"), wrap_midnight), **punctuality_columns(wrap_midnight)}
+    measured = coded.select(*bronze.columns, *[column.alias(name) for name, column in measures.items()])
+    labels = {**standard_field_columns(as_of), **outcome_label_columns()}
+    counted = measured.observe("silver_tickets", F.count(F.lit(1)).alias("rows"))
+    return counted.select(*[labels.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS])

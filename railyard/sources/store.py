@@ -9,6 +9,12 @@ fresh temporary folder of its own.
 
 Tables are grouped per input folder, so the same job over different inputs
 never overwrites the other's tables.
+
+Every write makes a new version in a folder of its own.  Once all files are
+there, one empty file in the table's log names the version, and that single step
+makes it the current one.  So a job that is killed half-way leaves the last
+good table, and a reader never sees a mixture.  Older versions stay until the
+owner of the folder removes them.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 #: Raise this when a change of the rules alters stored tables; they are then built anew.
@@ -38,17 +45,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest of each path's modification time, total length and number of files.
+    """Digest of the modification time and length of every file of the paths.
 
-    The file system sums a folder up itself, so the cost here does not grow
-    with the number of files.
-    """
+    Spark lists the files of a folder, so many files don't burden one machine."""
     entries = []
     for path in paths:
         hadoop_path, fs = _hadoop_fs(spark, path)
-        total = fs.getContentSummary(hadoop_path)
-        changed = fs.getFileStatus(hadoop_path).getModificationTime()
-        entries.append(f"{path}|{changed}|{total.getLength()}|{total.getFileCount()}")
+        status = fs.getFileStatus(hadoop_path)
+        if status.isDirectory():
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+            entries.append(f"{path}|{tuple(digest)}")
+        else:
+            entries.append(f"{path}|{status.getModificationTime()}|{status.getLen()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
@@ -87,29 +96,50 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and return the table read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+    def entries(self, name: str) -> list[str]:
+        """The log of a table or job, oldest entry first."""
+        folder, fs = _hadoop_fs(self.spark, f"{self.path(name)}/_log")
+        if not fs.exists(folder):
+            return []
+        return [file.split(".", 1)[1] for file in sorted(status.getPath().getName() for status in fs.listStatus(folder))]
+
+    def log(self, name: str, entry: str) -> None:
+        """Add an entry to a log.  It is the name of an empty file, so it is there as a whole or not at all."""
+        number = len(self.entries(name))
+        path, fs = _hadoop_fs(self.spark, f"{self.path(name)}/_log/{number:08d}.{entry}")
+        fs.create(path, False).close()
+
+    def write(self, df: DataFrame, name: str, version: str = "once") -> DataFrame:
+        """Replace table ``name`` by ``df`` in one step and return the table read back.
+
+        ``version`` tells ``derived`` what the rows were made from."""
+        own = f"{version}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(name)}/version={own}")
+        self.log(name, own)
+        return self._read_version(name, own)
+
+    def _read_version(self, name: str, own: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(name)}/version={own}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def derived(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:
-        """A table derived from ``inputs``, built once per version of the inputs and code.
-
-        The version is a digest of the input files and this library's source.
-        A build writes to a folder of its own and is then renamed into place, so
-        concurrent builders never expose a half-written table; a builder that
-        loses the race removes only its own folder."""
-        version = hashlib.sha1((input_fingerprint(self.spark, inputs) + RULES_VERSION).encode()).hexdigest()[:16]
-        final = self.path(f"{name}/version={version}")
-        final_path, fs = _hadoop_fs(self.spark, final)
-        if not fs.exists(final_path.suffix("/_SUCCESS")):
-            own = f"{self.path(name)}/_building-{uuid.uuid4().hex}"
-            build().write.mode("errorifexists").parquet(own)
-            own_path, _ = _hadoop_fs(self.spark, own)
-            fs.mkdirs(final_path.getParent())
-            if not fs.rename(own_path, final_path):
-                fs.delete(own_path, True)
-        return self.spark.read.parquet(final)
+        """The current version of a table."""
+        written = self.entries(name)
+        if not written:
+            raise LookupError(f"table {name} was never written under {self.root}")
+        return self._read_version(name, written[-1])
+
+    def derived(self, name: str, build: Callable[[], DataFrame], version: str) -> DataFrame:
+        """The table made from inputs of this version: the last one written, or a new one.
+
+        Concurrent builders each write a table of their own; either is right."""
+        for own in reversed(self.entries(name)):
+            if own.startswith(f"{version}-"):
+                path, fs = _hadoop_fs(self.spark, f"{self.path(name)}/version={own}")
+                if fs.exists(path):
+                    return self._read_version(name, own)
+        return self.write(build(), name, version)
+
+
+def input_version(spark: SparkSession, *inputs: str) -> str:
+    """Version of what these rules make of the input files."""
+    return hashlib.sha1((input_fingerprint(spark, inputs) + RULES_VERSION).encode()).hexdigest()[:16]

@@ -3,8 +3,8 @@
 The sales file arrives as text.  ``read_ticket_sales`` reads it with an
 explicit all-text schema (Parquet or positional CSV), and ``type_bronze``
 turns the text into typed columns, sending every line whose typed fields do
-not parse to quarantine together with the first failing column.  Typing is a
-single projection, so it runs as one scan with no shuffle.
+not parse to quarantine together with the first failing column.  Typing only
+projects, so it runs as one scan with no shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import parse_clock_lenient, parse_iso_date
-from railyard.functions.text import null_if_empty
+from railyard.functions.clock import clock_digits, digits_to_seconds, parse_iso_date
 from railyard.sources.schemas import (
     DATE_COLUMNS,
     MONEY,
@@ -62,39 +61,25 @@ def read_sales_by_header(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f"`{h}`").cast("string").alias(c) for h, c in zip(TICKET_HEADERS, TICKET_COLUMNS)])
 
 
-def _typed(column: str) -> tuple[Column, Column]:
-    """(typed value, failed flag) for one raw column."""
-    raw = null_if_empty(F.col(column))
-    if column in DATE_COLUMNS or column in TIME_COLUMNS or column == PRICE_COLUMN:
-        text = null_if_empty(F.trim(raw))
-        if column in DATE_COLUMNS:
-            value = parse_iso_date(text)
-        elif column in TIME_COLUMNS:
-            value = parse_clock_lenient(text)
-        else:
-            value = F.when(text.rlike(PRICE_TEXT), text.try_cast(MONEY))
-        return value, text.isNotNull() & value.isNull()
-    return raw, F.lit(False)
-
-
 def type_bronze(raw: DataFrame) -> DataFrame:
     """Typed bronze columns plus ``rejected_column``, the first column that failed
     to parse (NULL for an accepted row), and ``raw_line``, the raw text, so that
     rejected rows can be quarantined unchanged.
 
-    The failure tests are evaluated unconditionally (an array of optional
-    column names), so Spark computes each parse once and shares it between the
-    typed value and its failure test."""
-    typed = []
-    failures = []
-    for column in TICKET_COLUMNS:
-        value, failed = _typed(column)
-        typed.append(value.alias(column))
-        if column in DATE_COLUMNS + TIME_COLUMNS + [PRICE_COLUMN]:
-            failures.append(F.when(failed, F.lit(column)))
-    first_failure = F.get(F.array_compact(F.array(*failures)), 0)
-    raw_struct = F.struct(*[F.col(c) for c in TICKET_COLUMNS])
-    return raw.select(*typed, first_failure.alias("rejected_column"), raw_struct.alias("raw_line"))
+    Typing goes in steps, one projection each: trim, parse, then compare.  A
+    step reads the finished columns of the one before, so each value is trimmed
+    and parsed once, however many expressions use it."""
+    parsers = dict.fromkeys(DATE_COLUMNS, parse_iso_date) | dict.fromkeys(TIME_COLUMNS, clock_digits) | {PRICE_COLUMN: _price}
+    texts = [F.nullif(F.trim(c) if c in parsers else F.col(c), F.lit("")).alias(c) for c in TICKET_COLUMNS]
+    lines = raw.select(*texts, F.struct(*TICKET_COLUMNS).alias("raw_line"))
+    parsed = lines.select("*", *[parse(F.col(c)).alias(f"_{c}") for c, parse in parsers.items()])
+    failures = [F.when(F.col(c).isNotNull() & F.col(f"_{c}").isNull(), F.lit(c)) for c in TICKET_COLUMNS if c in parsers]
+    typed = [digits_to_seconds(F.col(f"_{c}")) if c in TIME_COLUMNS else F.col(f"_{c}" if c in parsers else c) for c in TICKET_COLUMNS]
+    return parsed.select(*[value.alias(c) for c, value in zip(TICKET_COLUMNS, typed)], F.coalesce(*failures).alias("rejected_column"), "raw_line")
+
+
+def _price(text: Column) -> Column:
+    return F.when(text.rlike(PRICE_TEXT), text.try_cast(MONEY))
 
 
 def typed_for_storage(raw: DataFrame) -> DataFrame:
