@@ -29,8 +29,8 @@ WHITESPACE = (
 )
 # Control and other non-printable code points (Unicode category C).
 _NON_PRINTABLE = r"\p{C}"
-# Split point after every character that is not a letter.
-_AFTER_NON_LETTER = r"(?<=\P{L})"
+# Split point after every character that is neither a letter nor a mark on one, such as an accent of its own.
+_AFTER_NON_LETTER = r"(?<=[^\p{L}\p{M}])"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -85,7 +85,8 @@ def proper_case(c: Column) -> Column:
     that starts the value or follows a non-letter; lower-case the rest.
 
     ``off-peak`` gives ``Off-Peak`` and ``FIRST CLASS`` gives ``First Class``.
-    Letters include non-ASCII ones.  The value is split after every non-letter,
+    Letters include non-ASCII ones, and a combining mark belongs to its letter
+    (the lower case of ``İ`` has one).  The value is split after every non-letter,
     and each piece (letters followed by at most one non-letter) is capitalised.
     """
     cleaned = strip_whitespace(F.regexp_replace(c, _NON_PRINTABLE, ""))

@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railyard.plans import analysis, disruption, insights, ml, quality, reports, star, warehouse
+from railyard.plans import analysis, disruption, insights, ml, outcomes, quality, reports, star, warehouse
 from railyard.plans.layers import LayerBuild
 from railyard.plans.layers import load_all_layers as run_load
 from railyard.sources.rates import read_discount_rates
@@ -134,6 +135,16 @@ delay_rate_by_type = _report(reports.delay_rate_by_type)
 disruption_heatmap = _report(reports.disruption_heatmap)
 
 
+def final_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the final dataset, one sound row per ticket, and the rejected rows with their reason."""
+    store = TableStore(spark, data_dir)
+    # Cleaning and removing repeats is the costly part, and three passes read its result.
+    candidates = store.write(outcomes.final_candidates(raw_tickets(spark, data_dir)), "final_candidates")
+    judged = outcomes.reject_shared_ids(candidates)
+    store.write(judged.filter(F.col(outcomes.REASON).isNotNull()), "final_rejects")
+    return store.write(judged.filter(F.col(outcomes.REASON).isNull()).drop(outcomes.REASON), "final_tickets")
+
+
 # ------------------------------------------------------------ star schema
 
 def _star_dimension(name: str):
@@ -288,6 +299,12 @@ def load_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_load(spark, layer_build(spark, data_dir))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the sales file by where the warehouse load took or lost it, with its value."""
+    build = layer_build(spark, data_dir)
+    return outcomes.load_reconciliation(*[build.table(name) for name in ("load_bronze_tickets", "load_station_lookup", "duplicate_ids")])
+
+
 # ---------------------------------------------------------- silver checks
 
 def _silver_check(fn):

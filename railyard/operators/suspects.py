@@ -28,3 +28,15 @@ def mark_suspects(rows: DataFrame, key: Column, keys: DataFrame, column: str, fl
     marked = rows.join(F.broadcast(bits), _word(key) == F.col("_word"), "left")
     found = F.coalesce(F.call_function("getbit", F.col("_bits"), _bit(key)) == 1, F.lit(False))
     return marked.select(*[rows[c] for c in rows.columns], found.alias(flag))
+
+
+def mark_members(rows: DataFrame, key: Column, keys: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``key`` is among the values of ``column`` in ``keys``, which are distinct.
+
+    With few keys, the bitmap settles nearly all rows where they are; only the
+    rows that it can't settle are joined."""
+    marked = mark_suspects(rows.withColumn("_key", key), F.col("_key"), keys, column, flag)
+    suspects = marked.filter(F.col(flag)).drop(flag)
+    members = keys.select(F.col(column).alias("_member"))
+    joined = suspects.join(members, F.col("_key") == F.col("_member"), "left").withColumn(flag, F.col("_member").isNotNull())
+    return marked.filter(~F.col(flag)).unionByName(joined.drop("_member")).drop("_key")

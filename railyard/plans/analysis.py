@@ -19,6 +19,8 @@ one chain of projections and one filter, so it runs in a single scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +53,19 @@ CLEAN_COLUMNS = TICKET_COLUMNS + ["route_name"]
 _LONGEST_TOKEN = max(len(t.encode("utf-8")) for t in MISSING_TOKENS)
 
 
-def _null_tokens(c: Column) -> Column:
+def _null_tokens(c: Column, any_case: bool = False) -> Column:
     """NULL for a missing-value token; longer values skip the comparison."""
-    return F.when((F.octet_length(c) > _LONGEST_TOKEN) | ~c.isin(MISSING_TOKENS), c)
+    token = F.lower(c).isin(sorted({t.lower() for t in MISSING_TOKENS})) if any_case else c.isin(MISSING_TOKENS)
+    return F.when((F.octet_length(c) > _LONGEST_TOKEN) | ~token, c)
+
 
+def _relabel(c: Column, labels: dict[str, str], any_case: bool) -> Column:
+    """Replace retired labels, which match exactly or in any case."""
+    return map_labels(F.lower(c), {old.lower(): new for old, new in labels.items()}, c) if any_case else map_labels(c, labels, c)
 
-KEEP = "_keep"
+
+#: Flags of ``clean_candidates``: the row is valid; its actual arrival is a time.
+KEEP, ARRIVED = "_keep", "_arrived"
 
 
 def analysis_clean(raw: DataFrame) -> DataFrame:
@@ -69,14 +78,17 @@ def keep_valid(candidates: DataFrame) -> DataFrame:
     return candidates.filter(F.col(KEEP)).drop(KEEP)
 
 
-def clean_candidates(raw: DataFrame) -> DataFrame:
+def clean_candidates(raw: DataFrame, any_case: bool = False, flags: Sequence[str] = (KEEP,)) -> DataFrame:
     """Every raw row after steps 1-7, with ``_keep`` marking the rows step 5 keeps.
 
+    With ``any_case``, missing tokens and retired labels match in any case, and
+    the refund answers Y and N are written out.  ``flags`` names the flags to add.
+
     Storing candidates with the flag, rather than filtering while building,
     keeps the whole cleaning in one parallel projection; readers filter on the
     stored flag."""
     # 1 and 2: missing tokens, then whitespace.
-    step = raw.select(*[strip_whitespace(_null_tokens(F.col(c))).alias(c) for c in TICKET_COLUMNS])
+    step = raw.select(*[strip_whitespace(_null_tokens(F.col(c), any_case)).alias(c) for c in TICKET_COLUMNS])
 
     # 3: relabel.
     status = F.col("journey_status")
@@ -86,12 +98,14 @@ def clean_candidates(raw: DataFrame) -> DataFrame:
             "railcard": F.when(
                 F.col("railcard").isNull() | F.col("railcard").isin(RAILCARD_NO_RAILCARD), F.lit("No Railcard")
             ).otherwise(F.col("railcard")),
-            "ticket_type": map_labels(F.col("ticket_type"), TICKET_TYPE_LABELS, F.col("ticket_type")),
+            "ticket_type": _relabel(F.col("ticket_type"), TICKET_TYPE_LABELS, any_case),
             "reason_for_delay": F.when(
                 reason.isNull(), F.when(status == F.lit(ON_TIME), F.lit("No Delay")).otherwise(F.lit("Unknown"))
-            ).otherwise(map_labels(reason, REASON_LABELS, reason)),
+            ).otherwise(_relabel(reason, REASON_LABELS, any_case)),
         }
     )
+    if any_case:
+        step = step.withColumn("refund_request", _relabel(F.col("refund_request"), {"Y": "Yes", "N": "No"}, any_case))
 
     # 4: typing.
     step = step.withColumns(
@@ -100,10 +114,13 @@ def clean_candidates(raw: DataFrame) -> DataFrame:
             "date_of_journey": parse_iso_date(F.col("date_of_journey")),
             "departure_time": parse_clock_strict(F.col("departure_time")),
             "arrival_time": parse_clock_strict(F.col("arrival_time")),
-            "actual_arrival_time": F.coalesce(parse_clock_strict(F.col("actual_arrival_time")), F.lit(0)),
+            "actual_arrival_time": parse_clock_strict(F.col("actual_arrival_time")),
             "price": F.col("price").try_cast(MONEY),
         }
     )
+    if ARRIVED in flags:
+        step = step.withColumn(ARRIVED, F.col("actual_arrival_time").isNotNull())
+    step = step.withColumn("actual_arrival_time", F.coalesce("actual_arrival_time", F.lit(0)))
 
     # 5: mark invalid rows; NULL fails.
     step = step.withColumn(
@@ -127,13 +144,13 @@ def clean_candidates(raw: DataFrame) -> DataFrame:
     # 7: station spelling and route label.
     step = step.withColumns(
         {
-            "departure_station": map_labels(F.col("departure_station"), EDINBURGH, F.col("departure_station")),
-            "arrival_destination": map_labels(F.col("arrival_destination"), EDINBURGH, F.col("arrival_destination")),
+            "departure_station": _relabel(F.col("departure_station"), EDINBURGH, any_case),
+            "arrival_destination": _relabel(F.col("arrival_destination"), EDINBURGH, any_case),
         }
     )
     return step.withColumn(
         "route_name", F.concat(F.col("departure_station"), F.lit(" to "), F.col("arrival_destination"))
-    ).select(*CLEAN_COLUMNS, KEEP)
+    ).select(*CLEAN_COLUMNS, *flags)
 
 
 # ---------------------------------------------------------------- features

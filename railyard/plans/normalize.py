@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.text import fold
 from railyard.operators.keys import dense_keys
-from railyard.operators.suspects import mark_suspects
+from railyard.operators.suspects import mark_members
 
 # Longest text each normalised column holds.
 TEXT_LIMITS = {
@@ -86,18 +86,6 @@ def duplicate_ids(silver: DataFrame) -> DataFrame:
     )
 
 
-def _with_duplicates(silver: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Silver rows with ``_dup``, whether their id is among the duplicates.
-
-    Few ids occur twice, so a bitmap of them settles nearly all rows where they
-    are; only the rows that it can't settle are joined."""
-    marked = mark_suspects(silver, fold(_c("transaction_id")), duplicates, "dup_id", "_suspect")
-    settled = marked.filter(~_c("_suspect")).withColumn("_dup", F.lit(False))
-    suspects = marked.filter(_c("_suspect"))
-    joined = suspects.join(duplicates, fold(suspects["transaction_id"]) == duplicates["dup_id"], "left")
-    return settled.unionByName(joined.withColumn("_dup", _c("dup_id").isNotNull()).drop("dup_id")).drop("_suspect")
-
-
 def constraint_reasons(silver: DataFrame, lookup: DataFrame, duplicates: DataFrame | None = None) -> DataFrame:
     """Silver rows with ``reject_reason``: the first broken rule, NULL for valid rows.
 
@@ -106,7 +94,8 @@ def constraint_reasons(silver: DataFrame, lookup: DataFrame, duplicates: DataFra
     names = (names.select("_name", F.lit(True).alias("_known")))
     origin = names.select(F.col("_name").alias("_o_name"), F.col("_known").alias("_o_known"))
     dest = names.select(F.col("_name").alias("_d_name"), F.col("_known").alias("_d_known"))
-    rows = _with_duplicates(silver, duplicate_ids(silver) if duplicates is None else duplicates)
+    duplicates = duplicate_ids(silver) if duplicates is None else duplicates
+    rows = mark_members(silver, fold(_c("transaction_id")), duplicates, "dup_id", "_dup")
     flagged = rows.join(origin, fold(rows["departure_station"]) == origin["_o_name"], "left").join(
         dest, fold(rows["arrival_destination"]) == dest["_d_name"], "left"
     )

@@ -28,6 +28,15 @@ def test_proper_case_is_stable(spark):
     assert once.first()[0] == once.select(proper_case(F.col("name"))).first()[0] == "ßeta Lane"
 
 
+def test_proper_case_keeps_accents_with_their_letter(spark):
+    # The lower case of İ is an i with a dot of its own.
+    names = spark.createDataFrame([("XİA road",), ("e\u0301cole-nord",), ("OFF-peak 2nd",)], "name string")
+    once = names.select(proper_case(F.col("name")).alias("name"))
+    found = [row.name for row in once.collect()]
+    assert found == [row.name for row in once.select(proper_case(F.col("name")).alias("name")).collect()]
+    assert found == ["Xi\u0307a Road", "E\u0301cole-Nord", "Off-Peak 2Nd"]
+
+
 def test_heatmap_counts_ids_of_a_cell_with_rows(spark):
     rows = [("Monday", "Morning", "Delayed", None), ("Friday", "Night", "Delayed", "TK1"), ("Friday", "Night", "Cancelled", None)]
     cells = disruption_heatmap(spark.createDataFrame(rows, "day_name string, time_of_day string, journey_status string, transaction_id string")).collect()
