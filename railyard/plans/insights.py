@@ -116,54 +116,48 @@ def last_journey_date(enriched: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF)
     return enriched.filter(F.col("date_of_journey") <= F.lit(str(as_of)).cast("date")).agg(F.max("date_of_journey")).first()[0]
 
 
+#: Day from which the forecast counts days before it knows a route's first one.
+_DAY_ZERO = "2000-01-01"
+
+
 def forecast_revenue(enriched: DataFrame, days: int = 28, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Daily net revenue per route for ``days`` days after the last journey date,
     from a least-squares trend over days since the route's first date plus the
     mean residual of the forecast day's weekday.  Journeys after ``as_of``, such
-    as mistyped years, influence nothing."""
-    enriched = enriched.filter(F.col("date_of_journey") <= F.lit(str(as_of)).cast("date"))
-    daily = (
-        enriched.filter(F.col("route_name").isNotNull() & F.col("date_of_journey").isNotNull())
-        .groupBy("route_name", "date_of_journey")
-        .agg(F.sum("net_revenue").cast("double").alias("y"))
-    )
-    first = F.min("date_of_journey").over(Window.partitionBy("route_name"))
-    daily = daily.withColumn("_first", first).withColumn("t", F.datediff("date_of_journey", "_first").cast("double"))
-    fit = daily.groupBy("route_name").agg(
-        F.first("_first").alias("_first"),
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-    )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("n") > 1) & (denom != 0), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(
-        F.lit(0.0)
+    as mistyped years, influence nothing.
+
+    Trend and weekday effects follow from the same sums per route and weekday,
+    so tickets are read once and daily totals are made once.  Only these sums,
+    seven rows a route, are compared across routes to find the last date."""
+    c = F.col
+    known = enriched.filter(c("date_of_journey") <= F.lit(str(as_of)).cast("date"))
+    daily = known.groupBy("route_name", "date_of_journey").agg(F.sum("net_revenue").cast("double").alias("y"))
+    t = F.datediff("date_of_journey", F.lit(_DAY_ZERO).cast("date")).cast("double")
+    sums = {"n": F.count(F.lit(1)).cast("double"), "st": F.sum(t), "sy": F.sum("y"), "stt": F.sum(t * t), "sty": F.sum(t * c("y"))}
+    weekly = daily.groupBy("route_name", F.weekday("date_of_journey").alias("weekday")).agg(
+        *[total.alias(name) for name, total in sums.items()], F.min(t).alias("first"), F.max("date_of_journey").alias("last")
     )
-    fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    fit = fit.withColumn("_last", F.lit(last_journey_date(enriched, as_of)).cast("date"))
-    fit = (fit.select("route_name", "_first", "_last", "a", "b"))
-    residuals = (
-        daily.join(fit.select("route_name", "a", "b"), "route_name")
-        .groupBy("route_name", F.weekday("date_of_journey").alias("_wd"))
-        .agg(F.avg(F.col("y") - (F.col("a") + F.col("b") * F.col("t"))).alias("_effect"))
+    own = F.map_from_entries(F.collect_list(F.struct("weekday", F.struct("n", "st", "sy"))))
+    routes = weekly.groupBy("route_name").agg(
+        *[F.sum(name).alias(name) for name in sums], F.min("first").alias("first"), F.max("last").alias("last"), own.alias("weekdays")
     )
-    horizon = fit.select(
-        "route_name",
-        "_first",
-        "a",
-        "b",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"),
-        "_last",
-    ).withColumn("forecast_date", F.date_add("_last", F.col("_k")))
-    out = horizon.withColumn("_wd", F.weekday("forecast_date")).join(residuals, ["route_name", "_wd"], "left")
-    t = F.datediff("forecast_date", "_first").cast("double")
-    return out.select(
-        "route_name",
-        "forecast_date",
-        (F.col("a") + F.col("b") * t + F.coalesce(F.col("_effect"), F.lit(0.0))).alias("forecast"),
+    routes = routes.withColumn("last", F.max("last").over(Window.partitionBy())).filter(c("route_name").isNotNull())
+    # From here on, days count from the route's first one.
+    routes = routes.withColumns(
+        {
+            "st": c("st") - c("n") * c("first"),
+            "stt": c("stt") - 2 * c("first") * c("st") + c("n") * c("first") * c("first"),
+            "sty": c("sty") - c("first") * c("sy"),
+        }
     )
+    spread = c("n") * c("stt") - c("st") * c("st")
+    routes = routes.withColumn("b", F.when(spread > 0, (c("n") * c("sty") - c("st") * c("sy")) / spread).otherwise(0.0))
+    routes = routes.withColumn("a", (c("sy") - c("b") * c("st")) / c("n"))
+    ahead = routes.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")).withColumn("forecast_date", F.date_add("last", c("ahead")))
+    ahead = ahead.withColumn("day", F.try_element_at("weekdays", F.weekday("forecast_date")))
+    effect = (c("day.sy") - c("b") * (c("day.st") - c("day.n") * c("first"))) / c("day.n") - c("a")
+    trend = c("a") + c("b") * (F.datediff("forecast_date", F.lit(_DAY_ZERO).cast("date")) - c("first"))
+    return ahead.select("route_name", "forecast_date", (trend + F.coalesce(effect, F.lit(0.0))).alias("forecast"))
 
 
 # ------------------------------------------------------------ reconcile
