@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,11 +96,11 @@ def likely_among(keys: DataFrame, column: str) -> Column:
     bitmap = np.zeros(_BITMAP_BITS >> 6, np.int64)
     bitmap[[row.word for row in rows]] = [row.bits for row in rows]
 
-    def test(slots: pd.Series) -> pd.Series:
-        own = slots.to_numpy()
-        return pd.Series((bitmap[own >> 6] >> (own & 63) & 1).astype(bool))
+    def test(slots: pa.Array) -> pa.Array:
+        own = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bitmap[own >> 6] >> (own & 63) & 1).astype(bool))
 
-    return F.pandas_udf(test, "boolean")(slot)
+    return F.arrow_udf(test, "boolean")(slot)
 
 
 def held_out(key: str) -> Column:
