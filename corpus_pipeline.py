@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm import decontamination, packing, quality_model, secret_scan, shingle_join
-from railyard.llm.tables import held_out, likely_among, read_table, stored
+from railyard.llm.tables import held_out, read_table, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +29,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     classes = stored(shingle_join.similar_documents(docs, width=5, percent=80).select("doc_id", "component_id"))
     copies = stored(classes.where("component_id != doc_id").select("doc_id").distinct())
-    likely = F.coalesce(likely_among(copies, "doc_id"), F.lit(False))
     # only documents that may be copies are shuffled for the join
-    kept = docs.where(~likely).union(docs.where(likely).join(copies, "doc_id", "left_anti").select(docs.columns))
+    sure, likely = shingle_join.split_likely(docs, copies)
+    kept = sure.union(likely.join(copies, "doc_id", "left_anti").select(docs.columns))
     repeated = classes.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1")
     return shingle_join.without_repeats(kept, stored(repeated.select("doc_id")))
 
