@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 
 #: Hash values that stand for one row in the fractions of `hash_sample`.
 _SLOTS = 1 << 30
-#: Size of the bitmap in `likely_among`.
-_BITMAP_BITS = 1 << 24
 #: Bytes of text that a task turns into Python strings at once; a longer text is turned whole.
 PART_BYTES = 1 << 22
 
@@ -83,26 +81,6 @@ def hash_sample(frame: DataFrame, key: str, rows: int, total: int | None = None)
     return frame.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_SLOTS)) < int(_SLOTS * rows / total))
 
 
-def likely_among(keys: DataFrame, column: str) -> Column:
-    """A condition on `column` that holds for every value in the keys' column of that name, and for few others.
-
-    It tests a bitmap of fixed size, so it can go to all executors and spare
-    most other rows a shuffle before a join.  With very many keys it spares
-    fewer rows; the join decides in any case.
-    """
-    slot = F.pmod(F.xxhash64(column), F.lit(_BITMAP_BITS))
-    word = F.shiftright(slot, 6).alias("word")
-    rows = keys.select(word, F.expr(f"shiftleft(1L, cast(pmod(xxhash64(`{column}`), 64) as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()
-    bitmap = np.zeros(_BITMAP_BITS >> 6, np.int64)
-    bitmap[[row.word for row in rows]] = [row.bits for row in rows]
-
-    def test(slots: pa.Array) -> pa.Array:
-        own = slots.to_numpy(zero_copy_only=False)
-        return pa.array((bitmap[own >> 6] >> (own & 63) & 1).astype(bool))
-
-    return F.arrow_udf(test, "boolean")(slot)
-
-
 def held_out(key: str) -> Column:
     """Whether a row belongs to the fifth that models never learn from."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
