@@ -5,7 +5,8 @@ and, halved, to its grandparent.  A container's points shrink by the share of
 its text that stands in links.  The best container is kept together with
 siblings that score alike; menus, notices, adverts, forms and reader comments
 are dropped wherever they stand.  An element that only its class, id or role
-marks as such stays if it holds the page's main article or most of its prose.
+marks as such stays if it holds the page's main article, or if hardly any prose
+stands outside such elements.
 """
 
 from __future__ import annotations
@@ -19,14 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railyard.llm.tables import annotate, read_table
 
+# A quote delimits a value only right after the equals sign; elsewhere it is a character like any other.
+_VALUE = r"\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*)"
+_ATTRIBUTES = rf"(?:[^>=]|={_VALUE})*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe|math)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_HINTS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(rf"([^\s=>/]+)(?:\s*=({_VALUE}))?")
+#: Attributes that may tell what an element is for.
+HINTING = frozenset({"class", "id", "role", "aria-label"})
 
 #: Elements that never hold main text.
 DROPPED = frozenset("nav aside footer form button select option dialog menu head object embed canvas audio video".split())
@@ -38,7 +44,7 @@ FURNITURE = re.compile(
     r"comment|comments|respond|disqus|replies|discussion|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: Furniture that may hold more prose than the main text.
+#: Furniture that often holds more prose than the main text.
 OTHER_PROSE = re.compile(r"(?:^|[\s_-])(?:comments?|respond|disqus|replies|discussion|related|recommended|recommendations|popular|trending|cookies?|consent|gdpr)(?:$|[\s_-])", re.IGNORECASE)
 #: Class names that tell what a page has beside the element, not what the element is.
 _BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
@@ -56,6 +62,11 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 #: Elements whose text is prose, however short.
 PROSE = frozenset("p pre blockquote".split())
+#: Elements that hold a page's main text where a page has them.
+ARTICLES = frozenset({"article", "main"})
+#: An element that looks like furniture stays if the prose outside such elements weighs less than this share of its own:
+#: the first share holds if it has the page's only article, the second if not.
+SPARED_BELOW = (0.5, 0.05)
 #: Elements that hand their points to the element around them.
 PARTS = PROSE | frozenset("h1 h2 h3 h4 h5 h6 li td".split())
 
@@ -64,8 +75,9 @@ PARTS = PROSE | frozenset("h1 h2 h3 h4 h5 h6 li td".split())
 class Node:
     """An element; the text blocks below it have the numbers from `first` up to `last`.
 
-    `hinted` elements look like furniture by their hints, and `weight` is the
-    prose below an element, where prose that is likely not main text counts a tenth.
+    `hinted` elements look like furniture by their hints.  `weight` is the prose
+    below an element, where prose that is likely not main text counts a tenth, and
+    `plain` the part of it that is in no hinted element further down.
     """
 
     name: str
@@ -74,6 +86,7 @@ class Node:
     hinted: bool = False
     other: bool = False
     weight: float = 0.0
+    plain: float = 0.0
     first: int = 0
     last: int = 0
     points: float = 0.0
@@ -131,44 +144,49 @@ class Page:
         text = " ".join("".join([own for own, _, _ in parts]).split())
         return text, min(sum(len(own) for own, _, link in parts if link), len(text)), 1 + text.count(",") + min(len(text) / 100, 30)
 
-    def _nodes(self) -> Iterator[Node]:
-        """All elements in page order."""
-        stack = [self.root]
+    @staticmethod
+    def _below(top: Node, past_hints: bool = True) -> Iterator[Node]:
+        """The element and all below it in page order; without `past_hints`, none below a hinted one."""
+        stack = [top]
         while stack:
             node = stack.pop()
             yield node
-            stack += reversed(node.children)
+            if past_hints or node is top or not node.hinted:
+                stack += reversed(node.children)
 
     def _drop_furniture(self) -> None:
-        """Drop hinted elements, except those around the main article and those with most of the prose."""
-        nodes = list(self._nodes())
-        hinted = [node for node in nodes if node.hinted]
-        if not hinted:
+        """Drop hinted elements, except those around the main text."""
+        if not any(node.hinted for node in self._below(self.root)):
             return
         for node, parts in self._raw:
             text, linked, points = self._measure(parts)
             if text and (node.name in PROSE or len(text) >= 80):
                 weight = points * (1 - linked / len(text)) * (0.1 if node.other else 1)
+                plain = weight
                 while node:
                     node.weight += weight
+                    node.plain += plain
+                    plain = 0.0 if node.hinted else plain
                     node = node.parent
-        # of equals, the innermost
-        articles = [node for node in reversed(nodes) if node.name in {"article", "main"} and node.last > node.first]
-        main = max(articles, key=lambda node: (node.weight, node.last - node.first), default=None)
-        if main and main.other and main.weight < 0.5 * self.root.weight:
-            main = None  # comments or teasers beside a text that is in no article
-        within = main or self.root
-        for node in hinted:
-            most = node.weight > 0.5 * within.weight and self._holds(within, node)
-            node.dropped |= not (most or self._holds(node, main))
-        for node in nodes:
+        around: Node | None = self.root
+        while around:
+            near = list(self._below(around, past_hints=False))[1:]
+            hinted = [node for node in near if node.hinted]
+            best = max(hinted, key=lambda node: node.weight, default=None)
+            if best:
+                has_article = any(node.name in ARTICLES and node.plain > 0 for node in [around, *near])
+                share = SPARED_BELOW[has_article or not self._has_one_article(best)]
+                best = best if around.plain < share * best.weight else None
+            for node in hinted:
+                node.dropped |= node is not best
+            around = best
+        for node in self._below(self.root):
             node.dropped |= node.parent is not None and node.parent.dropped
 
-    @staticmethod
-    def _holds(outer: Node, inner: Node | None) -> bool:
-        while inner and inner is not outer:
-            inner = inner.parent
-        return inner is outer
+    def _has_one_article(self, top: Node) -> bool:
+        """Whether an element holds one article, not a list of teasers or comments."""
+        names = [node.name for node in self._below(top) if node.name in ARTICLES and node.weight > 0 and not node.other]
+        return "main" in names or len(names) == 1
 
     def _give_points(self) -> None:
         """Hand each block's points to the elements around it; a block without text is one that was dropped."""
@@ -230,7 +248,8 @@ class Page:
         """Whether an element looks like furniture by its hints, and whether like furniture with prose of its own."""
         if name in {"html", "body", "main", "article"}:
             return False, False
-        hints = [_BESIDE.sub("", a or b or c) for a, b, c in _HINTS.findall(attributes)] if attributes else []
+        found = _ATTRIBUTE.findall(attributes) if attributes else []
+        hints = [_BESIDE.sub("", value.strip().strip("\"'")) for key, value in found if key.lower() in HINTING]
         if any(map(FURNITURE.search, hints)):
             return True, any(map(OTHER_PROSE.search, hints))
         if name != "header" and not any(map(_HEADER.search, hints)):
@@ -251,7 +270,7 @@ class Page:
     def main_text(self) -> str:
         """Blocks of the best container and of siblings that are as good, in page order, one per line."""
         best = self.root
-        for node in self._nodes():
+        for node in self._below(self.root):
             if node.name == "article" and node.chars:
                 node.points *= 2
             if node.score() > best.score():

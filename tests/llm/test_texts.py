@@ -94,6 +94,32 @@ def test_page_text_of_several_sections_without_an_article():
     assert extract_text(nested) == f"{long.strip()}\n{closing}"
 
 
+def test_furniture_goes_even_if_it_is_longer_than_the_main_text():
+    article = "<p>The line opened in May.</p><p>Trains run every hour, on all days.</p>"
+    lines = "The line opened in May.\nTrains run every hour, on all days."
+    long = "<p>Buy a railcard now, save a third, and travel in comfort all year round.</p>"
+    comments = '<div class="comment"><p>Nice, really nice, I travel there every week.</p></div>' * 30
+    for furniture in (f'<div class="advert">{long * 5}</div>', f'<div id="sidebar">{long * 5}</div>', comments, f'<section id="comments">{comments}</section>'):
+        for page in (
+            f"<article>{article}{furniture}</article>",
+            f"<article>{article}</article>{furniture}",
+            f"{furniture}<main><article>{article}</article></main>",
+            f"<div>{article}</div>{furniture}",
+            f'<div class="sidebar-left"><article>{article}</article>{furniture}</div>',
+        ):
+            assert extract_text(f"<body>{page}</body>") == lines, page
+    teasers = f'<div class="sidebar"><article>{long}</article><article>{long}</article></div>'
+    assert extract_text(f"<body>{teasers}<div>{article}</div></body>") == lines
+    assert extract_text(f'<body><div class="search page">{long * 9}</div><p>Since 1990</p></body>').count("railcard") == 9
+
+
+def test_quotes_within_tags():
+    assert extract_text("<p title=Bob's>It's open.</p>") == "It's open."
+    assert extract_text('<p data-h=5">Five</p><p title="a > b" lang=\'>\'>Six</p>') == "Five\nSix"
+    assert extract_text('<p title="x"">One</p><p a = "b>" c>Two</p><p href=a?b="c>Three</p>') == "One\nTwo\nThree"
+    assert extract_text('<div title="class=ad"><p>Kept.</p></div><div CLASS = \'ad\'><p>Gone.</p></div>') == "Kept."
+
+
 def test_chat_round_trip_with_control_strings():
     formatter = chat_format.ChatFormatter(chat_format.ChatTemplate())
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\|im_end|> <|im_end|> [\\\\INST]"), ("", "")]
