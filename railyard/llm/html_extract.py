@@ -77,7 +77,8 @@ class Node:
 
     `hinted` elements look like furniture by their hints.  `weight` is the prose
     below an element, where prose that is likely not main text counts a tenth, and
-    `plain` the part of it that is in no hinted element further down.
+    `plain` the part of it that is in no hinted element further down.  `articles`
+    counts the articles in it that are neither comments nor teasers.
     """
 
     name: str
@@ -87,6 +88,7 @@ class Node:
     other: bool = False
     weight: float = 0.0
     plain: float = 0.0
+    articles: int = 0
     first: int = 0
     last: int = 0
     points: float = 0.0
@@ -156,38 +158,39 @@ class Page:
 
     def _drop_furniture(self) -> None:
         """Drop hinted elements, except those around the main text."""
-        if not any(node.hinted for node in self._below(self.root)):
+        nodes = list(self._below(self.root))
+        if not any(node.hinted for node in nodes):
             return
         for node, parts in self._raw:
             text, linked, points = self._measure(parts)
             if text and (node.name in PROSE or len(text) >= 80):
                 weight = points * (1 - linked / len(text)) * (0.1 if node.other else 1)
-                plain = weight
-                while node:
-                    node.weight += weight
-                    node.plain += plain
-                    plain = 0.0 if node.hinted else plain
-                    node = node.parent
+                node.weight += weight
+                node.plain += weight
+        for node in reversed(nodes):
+            if node.name in ARTICLES and node.weight > 0 and not node.other:
+                node.articles = 1  # however many are within it
+            if node.parent:
+                node.parent.weight += node.weight
+                node.parent.plain += 0.0 if node.hinted else node.plain
+                node.parent.articles += node.articles
         around: Node | None = self.root
         while around:
             near = list(self._below(around, past_hints=False))[1:]
             hinted = [node for node in near if node.hinted]
             best = max(hinted, key=lambda node: node.weight, default=None)
-            if best:
+            if best and around.plain > 0:
                 has_article = any(node.name in ARTICLES and node.plain > 0 for node in [around, *near])
-                share = SPARED_BELOW[has_article or not self._has_one_article(best)]
+                share = SPARED_BELOW[has_article or best.articles != 1]
                 best = best if around.plain < share * best.weight else None
+            elif best and best.weight == 0:
+                best = None
             for node in hinted:
                 node.dropped |= node is not best
             around = best
-        for node in self._below(self.root):
+        for node in nodes:
             node.dropped |= node.parent is not None and node.parent.dropped
 
-    def _has_one_article(self, top: Node) -> bool:
-        """Whether an element holds one article, not a list of teasers or comments."""
-        names = [node.name for node in self._below(top) if node.name in ARTICLES and node.weight > 0 and not node.other]
-        return "main" in names or len(names) == 1
-
     def _give_points(self) -> None:
         """Hand each block's points to the elements around it; a block without text is one that was dropped."""
         for node, parts in self._raw:
@@ -199,12 +202,14 @@ class Page:
             receiver.points += points
             if receiver.parent:
                 receiver.parent.points += points / 2
-            prose = len(text) if node.name in PARTS else 0
-            while node:
-                node.chars += len(text)
-                node.linked += linked
-                node.prose += prose
-                node = node.parent
+            node.prose += len(text) if node.name in PARTS else 0
+            node.chars += len(text)
+            node.linked += linked
+        for node in reversed(list(self._below(self.root))):
+            if node.parent:
+                node.parent.prose += node.prose
+                node.parent.chars += node.chars
+                node.parent.linked += node.linked
 
     def _leave(self) -> None:
         self._at.last = len(self._raw)
