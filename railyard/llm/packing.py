@@ -150,7 +150,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Da
         return work
 
     schema = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
-    return annotate(docs.select("doc_id", "text"), "text", schema, start).select("doc_id", F.inline("pieces"))
+    # every text has a piece; a plain inline would first filter by the number of pieces, and tokenize twice for it
+    return annotate(docs.select("doc_id", "text"), "text", schema, start).select("doc_id", F.inline_outer("pieces"))
 
 
 @dataclass

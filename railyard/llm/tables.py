@@ -66,6 +66,7 @@ def annotate(frame: DataFrame, column: str, schema: str, start: Callable[[], Cal
                 columns = zip(*work(texts), strict=True) if texts else [[] for _ in types]
                 parts.append(pa.StructArray.from_arrays([pa.array(own, kind.type) for own, kind in zip(columns, types, strict=True)], fields=list(types)))
             yield pa.concat_arrays(parts)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     held = free_name(frame, "annotation")

@@ -81,6 +81,11 @@ def test_contamination_in_blocks_equals_one_pass(spark, docs):
     assert (found[0], found[2], found[4], found[7]) == ((0, []), (2, ["2"]), (13, ["1"]), (120, []))
 
 
+def test_texts_are_tokenized_once(docs, capsys):
+    packing.tokenize_pieces(docs, packing.default_tokenizer()).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_packing_whole_documents(docs):
     pieces = packing.pack_documents(docs, packing.default_tokenizer(), capacity=16).toPandas()
     sizes = packing.WordEncoder(packing.default_tokenizer()).encode(TEXTS)
