@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.text import fold, is_blank
-from railyard.operators.suspects import mark_members
+from railyard.operators.suspects import mark_members, maybe_repeated
 from railyard.plans import analysis, normalize, quality, warehouse
 
 REASON = "reason"
@@ -34,21 +34,37 @@ def _first_rule() -> Column:
     )
 
 
+def cleaned_lines(raw: DataFrame) -> DataFrame:
+    """Every line with its text standardised, then cleaned, and whether it has an actual arrival."""
+    return analysis.clean_candidates(quality.standardize_text(raw), any_case=True, flags=(analysis.ARRIVED,))
+
+
+def _one_of_each(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*analysis.CLEAN_COLUMNS).agg(F.max(analysis.ARRIVED).alias(analysis.ARRIVED))
+
+
 def final_candidates(raw: DataFrame) -> DataFrame:
     """Distinct cleaned tickets with ``reason``, the first rule that keeps them out of the final dataset, or NULL.
 
     Text is standardised first, so rows that differ in case or white space only
     are one.  Rows that are equal but for the way in which an arrival at
     midnight is written have an arrival if one of them has."""
-    cleaned = analysis.clean_candidates(quality.standardize_text(raw), any_case=True, flags=(analysis.ARRIVED,))
-    distinct = cleaned.groupBy(*analysis.CLEAN_COLUMNS).agg(F.max(analysis.ARRIVED).alias(analysis.ARRIVED))
+    return _one_of_each(cleaned_lines(raw)).select(*analysis.CLEAN_COLUMNS, _first_rule().alias(REASON))
+
+
+def stored_candidates(cleaned: DataFrame) -> DataFrame:
+    """``final_candidates`` from stored ``cleaned_lines``: as they can be read twice, only lines that may repeat are grouped."""
+    marked = maybe_repeated(cleaned, [F.col(c) for c in analysis.CLEAN_COLUMNS], "_again")
+    single = marked.filter(~F.col("_again")).drop("_again")
+    distinct = single.unionByName(_one_of_each(marked.filter("_again")))
     return distinct.select(*analysis.CLEAN_COLUMNS, _first_rule().alias(REASON))
 
 
 def reject_shared_ids(candidates: DataFrame) -> DataFrame:
     """Reject every candidate that breaks no other rule and shares its id with another such row."""
     sound = candidates.filter(F.col(REASON).isNull())
-    shared = sound.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select(F.col("transaction_id").alias("shared_id"))
+    suspects = maybe_repeated(sound.select("transaction_id"), [F.col("transaction_id")], "_again").filter("_again")
+    shared = suspects.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select(F.col("transaction_id").alias("shared_id"))
     marked = mark_members(candidates, F.col("transaction_id"), shared, "shared_id", "_shared")
     reason = F.coalesce(F.col(REASON), F.when(F.col("_shared"), F.lit("duplicate_id")))
     return marked.select(*analysis.CLEAN_COLUMNS, reason.alias(REASON))
