@@ -196,31 +196,34 @@ def _as_text(df: DataFrame, column: str) -> Column:
     return c
 
 
-def _unique_ids(df: DataFrame, prefix: str) -> DataFrame:
-    """Rows whose id occurs exactly once, columns as text under ``prefix``."""
-    values = F.struct(*[_as_text(df, c).alias(c) for c in RECONCILED_COLUMNS])
-    grouped = (
-        df.filter(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.first(values).alias("_v"))
-        .filter(F.col("_n") == 1)
-    )
-    return grouped.select(
-        F.col("transaction_id").alias(f"{prefix}_id"), *[F.col(f"_v.{c}").alias(f"{prefix}_{c}") for c in RECONCILED_COLUMNS]
-    )
+def _hashed_values(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
+    """Ids with the side that has them and a 64-bit hash of every shared column's value.
+
+    Columns whose type differs in the other table are compared as text."""
+    own, others = dict(df.dtypes), dict(other.dtypes)
+    hashes = [F.xxhash64(F.col(c) if own[c] == others[c] else _as_text(df, c)).alias(f"_{c}") for c in RECONCILED_COLUMNS]
+    return df.filter(F.col("transaction_id").isNotNull()).select("transaction_id", F.lit(side).alias("_side"), *hashes)
 
 
 def reconcile_rule_sets(silver: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Ids on one side only, and per shared column the ids whose values differ."""
-    w = _unique_ids(silver, "w")
-    a = _unique_ids(enriched, "a")
-    joined = w.join(a, w["w_id"] == a["a_id"], "full_outer")
-    both = F.col("w_id").isNotNull() & F.col("a_id").isNotNull()
-    aggs = [
-        F.count_if(F.col("a_id").isNull()).alias("only_warehouse"),
-        F.count_if(F.col("w_id").isNull()).alias("only_analysis"),
-    ] + [F.count_if(both & ~F.col(f"w_{c}").eqNullSafe(F.col(f"a_{c}"))).alias(f"d_{c}") for c in RECONCILED_COLUMNS]
-    counts = joined.agg(*aggs)
+    """Ids on one side only, and per shared column the ids whose values differ.
+
+    Only ids that a side has once count for it.  Both sides meet in one shuffle by
+    id, with a hash for each value: the two hashes of an id cancel out if its
+    values are equal.  Ids hardly repeat within a side, so they are not
+    aggregated before the shuffle."""
+    both_sides = _hashed_values(silver, enriched, "w").unionByName(_hashed_values(enriched, silver, "a")).repartition("transaction_id")
+    ids = both_sides.groupBy("transaction_id").agg(
+        (F.count_if(F.col("_side") == "w") == 1).alias("in_w"),
+        (F.count_if(F.col("_side") == "a") == 1).alias("in_a"),
+        *[F.bit_xor(f"_{c}").alias(f"x_{c}") for c in RECONCILED_COLUMNS],
+    )
+    in_w, in_a = F.col("in_w"), F.col("in_a")
+    counts = ids.agg(
+        F.count_if(in_w & ~in_a).alias("only_warehouse"),
+        F.count_if(in_a & ~in_w).alias("only_analysis"),
+        *[F.count_if(in_w & in_a & (F.col(f"x_{c}") != 0)).alias(f"d_{c}") for c in RECONCILED_COLUMNS],
+    )
     none = F.lit(None).cast("string")
     rows = [
         F.struct(F.lit("only_warehouse").alias("measure"), none.alias("column_name"), F.col("only_warehouse").alias("ids")),

@@ -34,3 +34,16 @@ def test_stored_candidates_group_only_lines_that_may_repeat(spark):
     found = outcomes.stored_candidates(spark.createDataFrame(lines, f"{schema}, {ARRIVED} boolean"))
     assert sorted((r.transaction_id, r.reason) for r in found.collect()) == [("T1", "bad_price"), ("T2", "bad_price")]
     assert "_hash" in plan(found)
+
+
+def test_rule_sets_are_reconciled_without_a_sort(spark):
+    columns = ["transaction_id", *insights.RECONCILED_COLUMNS]
+    row = lambda key, last: (key, *["x"] * (len(columns) - 2), last)
+    silver = texts(spark, columns, row("1", "Yes"), row("2", None), row("3", "No"), row("4", "No"), row("4", "No"))
+    enriched = texts(spark, columns, row("1", "Yes"), row("2", "No"), row("4", "No"), row("5", "No"))
+    # One table has purchase times in seconds, the other as text.
+    silver, enriched = silver.withColumn("time_of_purchase", F.lit(60)), enriched.withColumn("time_of_purchase", F.lit("00:01:00"))
+    found = insights.reconcile_rule_sets(silver, enriched)
+    counts = {(r.measure, r.column_name): r.ids for r in found.collect() if r.ids}
+    assert counts == {("only_warehouse", None): 1, ("only_analysis", None): 2, ("differs", "refund_request"): 1}
+    assert "SortAggregate" not in plan(found)
