@@ -36,6 +36,14 @@ def test_stored_candidates_group_only_lines_that_may_repeat(spark):
     assert "_hash" in plan(found)
 
 
+def test_service_conflicts_keep_one_row_per_ticket(spark):
+    schema = "departure_station string, arrival_destination string, date_of_journey date, departure_time int, journey_status string, actual_arrival_time int, reason_for_delay string"
+    rows = [("A", "B", None, 1, "Delayed", 5, None), ("a ", "B", None, 1, "DELAYED", 6, None), ("A", "C", None, 1, "On Time", 5, None)]
+    found = quality.dq_service_conflicts(spark.createDataFrame(rows, schema))
+    assert [tuple(r) for r in found.collect()] == [("A", "B", None, 1, 2, 1, 2, 0)]
+    assert "Expand" not in plan(found)
+
+
 def test_rule_sets_are_reconciled_without_a_sort(spark):
     columns = ["transaction_id", *insights.RECONCILED_COLUMNS]
     row = lambda key, last: (key, *["x"] * (len(columns) - 2), last)
