@@ -55,3 +55,11 @@ def test_rule_sets_are_reconciled_without_a_sort(spark):
     counts = {(r.measure, r.column_name): r.ids for r in found.collect() if r.ids}
     assert counts == {("only_warehouse", None): 1, ("only_analysis", None): 2, ("differs", "refund_request"): 1}
     assert "SortAggregate" not in plan(found)
+
+
+def test_keys_of_repeated_rows_take_one_shuffle_of_the_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (3, "c")], "a int, b string")
+    once = dense_keys(rows.distinct(), ["a", "b"], "k", buckets=4)
+    found = dense_keys(rows, ["a", "b"], "k", buckets=4, repeated=True)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in once.collect()}
+    assert not re.search(r"hashpartitioning\(a#", plan(found))
