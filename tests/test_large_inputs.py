@@ -63,3 +63,11 @@ def test_keys_of_repeated_rows_take_one_shuffle_of_the_rows(spark):
     found = dense_keys(rows, ["a", "b"], "k", buckets=4, repeated=True)
     assert {tuple(r) for r in found.collect()} == {tuple(r) for r in once.collect()}
     assert not re.search(r"hashpartitioning\(a#", plan(found))
+
+
+def test_journey_kinds_need_no_sort_of_the_tickets(spark):
+    columns = [*normalize.KIND_TEXTS.values(), "journey_time_day_part"]
+    rows = texts(spark, columns, ("A", "B", "Delayed", None, "Night"), ("a", "B", "Delayed", None, "Night"))
+    kinds = normalize.journey_kinds(rows.withColumns({c: F.lit(1) for c in [*normalize.KIND_TIMES, "route_duration_minutes"]}))
+    assert [(r.departure_station, r.tickets) for r in kinds.collect()] == [("A", 2)]
+    assert "HashAggregate(" in first_aggregate(kinds)
