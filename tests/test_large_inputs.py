@@ -71,3 +71,10 @@ def test_journey_kinds_need_no_sort_of_the_tickets(spark):
     kinds = normalize.journey_kinds(rows.withColumns({c: F.lit(1) for c in [*normalize.KIND_TIMES, "route_duration_minutes"]}))
     assert [(r.departure_station, r.tickets) for r in kinds.collect()] == [("A", 2)]
     assert "HashAggregate(" in first_aggregate(kinds)
+
+
+def test_repeated_rows_are_found_by_hash(spark):
+    row = tuple(f"v{i}" for i in range(len(TICKET_COLUMNS)))
+    found = quality.dq_duplicate_rows(texts(spark, TICKET_COLUMNS, row, row, row[:-1] + (None,), row[:-2] + (None, "x")))
+    assert [tuple(r) for r in found.collect()] == [row + (2,)]
+    assert "_hash" in plan(found)
