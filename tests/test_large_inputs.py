@@ -78,3 +78,10 @@ def test_repeated_rows_are_found_by_hash(spark):
     found = quality.dq_duplicate_rows(texts(spark, TICKET_COLUMNS, row, row, row[:-1] + (None,), row[:-2] + (None, "x")))
     assert [tuple(r) for r in found.collect()] == [row + (2,)]
     assert "_hash" in plan(found)
+
+
+def test_duplicate_ids_fold_case_and_report_missing_ones(spark):
+    silver = texts(spark, ["transaction_id"], ("a1",), ("A1 ",), ("b",), (None,))
+    found = quality.dq_duplicate_id(silver)
+    assert {tuple(r) for r in found.collect()} == {("A1 ", 2), (None, 1)}
+    assert "_hash" in plan(found)
