@@ -85,3 +85,9 @@ def test_duplicate_ids_fold_case_and_report_missing_ones(spark):
     found = quality.dq_duplicate_id(silver)
     assert {tuple(r) for r in found.collect()} == {("A1 ", 2), (None, 1)}
     assert "_hash" in plan(found)
+
+
+def test_ids_that_tickets_share_are_found_by_hash(spark):
+    found = normalize.duplicate_ids(texts(spark, ["transaction_id"], ("a1",), ("A1 ",), ("b",), (None,)))
+    assert [r.dup_id for r in found.collect()] == ["A1"]
+    assert "_hash" in plan(found)
