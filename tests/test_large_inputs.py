@@ -91,3 +91,10 @@ def test_ids_that_tickets_share_are_found_by_hash(spark):
     found = normalize.duplicate_ids(texts(spark, ["transaction_id"], ("a1",), ("A1 ",), ("b",), (None,)))
     assert [r.dup_id for r in found.collect()] == ["A1"]
     assert "_hash" in plan(found)
+
+
+def test_label_domains_count_spellings_without_a_sort(spark):
+    columns = quality.LABEL_DOMAIN_COLUMNS
+    found = quality.dq_label_domains(texts(spark, columns, ("Online",) * len(columns), ("ONLINE ",) * len(columns), (None,) * len(columns)))
+    assert {tuple(r) for r in found.collect()} == {(c, *v) for c in columns for v in (("ONLINE ", 2), (None, 1))}
+    assert "HashAggregate(" in first_aggregate(found)
