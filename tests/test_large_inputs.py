@@ -98,3 +98,9 @@ def test_label_domains_count_spellings_without_a_sort(spark):
     found = quality.dq_label_domains(texts(spark, columns, ("Online",) * len(columns), ("ONLINE ",) * len(columns), (None,) * len(columns)))
     assert {tuple(r) for r in found.collect()} == {(c, *v) for c in columns for v in (("ONLINE ", 2), (None, 1))}
     assert "HashAggregate(" in first_aggregate(found)
+
+
+def test_standard_text_is_one_expression(spark):
+    found = quality.standardize_text(texts(spark, TICKET_COLUMNS, tuple("oFF-peak day" for _ in TICKET_COLUMNS)))
+    assert {found.first()[c] for c in quality.STANDARDIZED_COLUMNS} == {"Off-Peak Day"}
+    assert plan(found).count("regexp_replace") < len(quality.STANDARDIZED_COLUMNS)
